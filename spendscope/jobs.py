@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendscope.plans import cashback, rfm
+from spendscope.plans import cashback, reports, rfm
 from spendscope.plans.spend import Spend, spend_category_labels
 from spendscope.plans.spend import trailing_spend as _trailing_spend
 from spendscope.schema import DEFAULT_AS_OF, DEFAULT_RATE
@@ -91,3 +91,135 @@ def portfolio_by_product(
     star = Star.read(spark, folder)
     spend = Spend(star.fact, star.accounts, star.customers, as_of=as_of)
     return cashback.portfolio_by_product(cashback.Portfolio(spend), star.products, rate)
+
+
+# --- portfolio reports -----------------------------------------------------------------
+
+
+def _portfolio(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> cashback.Portfolio:
+    return cashback.Portfolio(_spend(spark, folder, as_of))
+
+
+def account_activity_by_cohort(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Active share of each account-opening cohort per month of the window."""
+    return reports.account_activity_by_cohort(_spend(spark, folder, as_of))
+
+
+def account_history_lookup(spark: SparkSession, folder: str, account_id: str | None = None) -> DataFrame:
+    """One account's history with a running amount (default: the busiest account)."""
+    return reports.account_history(Star.read(spark, folder).fact, account_id)
+
+
+def account_spend_trend(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly spend per account with change and running total."""
+    return reports.account_spend_trend(_spend(spark, folder, as_of))
+
+
+def age_band_spend(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Customers, active customers and spend by age band and marital status."""
+    return reports.age_band_spend(_spend(spark, folder, as_of))
+
+
+def lapsed_customers(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, gap_days: int = 90) -> DataFrame:
+    """Customers without spend in the last ``gap_days`` days."""
+    return reports.lapsed_customers(_spend(spark, folder, as_of), gap_days)
+
+
+def product_mix_by_segment(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Customers, accounts and spend per value segment and product."""
+    return reports.product_mix_by_segment(_portfolio(spark, folder, as_of))
+
+
+def credit_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest balance of each account against its product's credit line."""
+    star = Star.read(spark, folder)
+    return reports.credit_utilization(star.fact, star.accounts, star.products)
+
+
+def spend_deciles(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Customers and spend share per monetary decile."""
+    return reports.spend_deciles(_portfolio(spark, folder, as_of))
+
+
+def multi_account_customers(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Customers with two or more accounts, product variety and spend."""
+    return reports.multi_account_customers(_spend(spark, folder, as_of))
+
+
+def chargeback_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Chargebacks against approved spend per product and month."""
+    return reports.chargeback_exposure(_spend(spark, folder))
+
+
+def segment_migration(
+    spark: SparkSession, folder: str, before: str = "2025-07-24", after: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Customer moves between value segments from one half-year to the next."""
+    return reports.segment_migration(_spend(spark, folder, after), before)
+
+
+def resent_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids that arrive under several row ids."""
+    return reports.resent_transactions(Star.read(spark, folder).fact)
+
+
+def geo_segments(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Customers and spend per segment by country, state and city with subtotals."""
+    return reports.geo_segments(_portfolio(spark, folder, as_of))
+
+
+def rfm_segment_matrix(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Customers and spend per (R, F, M) score cell."""
+    return reports.rfm_segment_matrix(_portfolio(spark, folder, as_of))
+
+
+def monthly_category_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved spend per calendar month and category over the whole date span."""
+    return reports.monthly_category_spend(_spend(spark, folder))
+
+
+def merchant_status_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, amounts and shares per merchant code and status."""
+    return reports.merchant_status_mix(Star.read(spark, folder).fact)
+
+
+def revenue_proxy_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly fee and interest revenue proxy with credits."""
+    return reports.revenue_proxy_by_month(_spend(spark, folder))
+
+
+def top_customers_by_spend(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, n: int = 100) -> DataFrame:
+    """The n customers with the largest window spend."""
+    return reports.top_customers_by_spend(_portfolio(spark, folder, as_of), n)
+
+
+def top_merchants_by_state(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, k: int = 3) -> DataFrame:
+    """The top k merchant codes by spend in each customer state."""
+    return reports.top_merchants_by_state(_spend(spark, folder, as_of), k)
+
+
+def customer_spend_profile(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One profile row per customer."""
+    return reports.customer_spend_profile(_portfolio(spark, folder, as_of))
+
+
+def location_region_spend(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Window spend by transaction ZIP region and category."""
+    return reports.location_region_spend(_spend(spark, folder, as_of))
+
+
+def product_code_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a transaction's product code disagrees with its account's."""
+    star = Star.read(spark, folder)
+    return reports.product_code_drift(star.fact, star.accounts)
+
+
+def timestamp_date_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions whose timestamp lies on another day than their date."""
+    return reports.timestamp_date_mismatch(Star.read(spark, folder).fact)
+
+
+def txn_outside_account_life(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions dated outside their account's open period."""
+    star = Star.read(spark, folder)
+    return reports.txn_outside_account_life(star.fact, star.accounts)

@@ -1,12 +1,11 @@
-"""Exact global ranks and row numbers without a single-partition window.
+"""Exact global ranks, row numbers and running totals without a single-partition window.
 
 ``ROW_NUMBER() OVER (ORDER BY k)`` with no partition runs in one task. Here the
-order is cut into buckets whose bounds are fixed up front (approximate
-quantiles of a numeric, order-preserving image of the key, so bucket numbers
-never decrease along the order). Each bucket is numbered by its own window
-task; a bucket's offset is the row count of all earlier buckets, taken from a
-table with one row per bucket. The result is exact and the same at any
-partitioning; equal keys always fall into the same bucket.
+rows are range-partitioned on the full ordering (Spark samples the bounds;
+because the ordering is total, even a run of equal leading values is cut
+across partitions), each range is ordered by its own window task, and each
+range's offset is the total of all earlier ranges, taken from a table with one
+row per range. The result is exact and the same at any partitioning.
 
 Ties are ranked through a histogram (one row per distinct value), so a value
 held by a third of all rows costs one histogram row, not a third of the work.
@@ -14,116 +13,83 @@ held by a third of all rows costs one histogram row, not a third of the work.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.operators.joins import split_hot_join
-from spendscope.session import materialize
 
-# A single window task comfortably orders this many rows; larger inputs are bucketed.
-ROWS_PER_BUCKET = 250_000
-MAX_BUCKETS = 20_000
 
+def _ranges(df: DataFrame) -> int:
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
-def numeric_image(c: Column, kind: str) -> Column:
-    """A double that never decreases along the natural order of ``c``.
 
-    kind: 'number' (numeric and decimal), 'date' or 'string' (binary order,
-    first six UTF-8 bytes, which a double holds exactly).
-    """
-    if kind == "number":
-        return c.cast("double")
-    if kind == "date":
-        return F.unix_date(c).cast("double")
-    if kind == "string":
-        return F.conv(F.rpad(F.substring(F.hex(c), 1, 12), 12, "0"), 16, 10).cast("double")
-    raise ValueError(kind)
-
-
-def _bucket_of(image: Column, bounds: list[float]) -> Column:
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < image))
-
-
-def _buckets(table: DataFrame, image: Column) -> Column:
-    """Bucket expression over ``table`` (which should be materialized)."""
-    n = table.limit(ROWS_PER_BUCKET + 1).count()
-    if n <= ROWS_PER_BUCKET:
-        return F.lit(0)
-    total = table.count()
-    b = min(MAX_BUCKETS, math.ceil(total / ROWS_PER_BUCKET))
-    probs = [i / b for i in range(1, b)]
-    keyed = table.select(image.alias("_img"))
-    bounds = sorted(set(keyed.approxQuantile("_img", probs, 1.0 / (4 * b))))
-    return _bucket_of(image, bounds)
-
-
-def _positions(table: DataFrame, order: list[Column], weight: Column, bucket: Column) -> DataFrame:
-    """Adds ``_before`` (total weight of rows strictly earlier in ``order``) and ``_total``.
-
-    ``order`` must be a total order on ``table``'s rows and ``bucket`` must
-    never decrease along it.
+def _as_order(c: str | Column) -> Column:
+    return F.col(c).asc() if isinstance(c, str) else c
+
+
+def prefix_totals(table: DataFrame, order: list[str | Column], weight: Column) -> DataFrame:
+    """Adds ``_before`` (total ``weight`` of the rows strictly earlier in ``order``)
+    and ``_total`` (the total weight of all rows).
+
+    ``order`` must be a total order on the rows (add a unique tie-breaker).
     """
-    t = table.withColumn("_bucket", bucket).withColumn("_w", weight.cast("long"))
-    per_bucket = t.groupBy("_bucket").agg(F.sum("_w").alias("_bw"))
-    # One row per bucket: a single ordered window over it is small by construction.
-    all_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "_bucket",
-        F.coalesce(F.sum("_bw").over(all_buckets), F.lit(0)).alias("_offset"),
-        F.sum("_bw").over(Window.partitionBy()).alias("_total"),
+    order_cols = [_as_order(c) for c in order]
+    t = (
+        table.withColumn("_w", weight.cast("decimal(38,2)") if _is_decimal(table, weight) else weight.cast("long"))
+        .repartitionByRange(_ranges(table), *order_cols)
+        .withColumn("_range", F.spark_partition_id())
+    )
+    earlier = Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    t = t.withColumn("_within", F.coalesce(F.sum("_w").over(earlier), F.lit(0)))
+    per_range = t.groupBy("_range").agg(F.sum("_w").alias("_rw"))
+    # One row per range: this ordered window is small by construction.
+    all_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(
+        "_range",
+        F.coalesce(F.sum("_rw").over(all_ranges), F.lit(0)).alias("_offset"),
+        F.sum("_rw").over(Window.partitionBy()).alias("_total"),
     )
-    within = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = t.withColumn("_within", F.coalesce(F.sum("_w").over(within), F.lit(0)))
     return (
-        ranked.join(F.broadcast(offsets), "_bucket")
-        .withColumn("_before", F.col("_offset") + F.col("_within"))
-        .drop("_bucket", "_w", "_within", "_offset")
+        t.join(F.broadcast(offsets), "_range", "left")
+        .withColumn("_before", F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_within"))
+        .drop("_range", "_w", "_within", "_offset")
     )
 
 
-def number_rows(
-    df: DataFrame,
-    order_by: list[str],
-    out: str = "row_number",
-    kind: str = "string",
-    bucket: Column | None = None,
-) -> DataFrame:
-    """Number the rows of ``df`` 1..N in ``order_by`` order (ascending, unique keys).
+def _is_decimal(df: DataFrame, c: Column) -> bool:
+    return df.select(c.alias("_probe")).schema["_probe"].dataType.typeName() == "decimal"
 
-    ``bucket`` may give a coarse key that never decreases along the order (for
-    example a file name and a block of line numbers); otherwise buckets are
-    cut from quantiles of the first order column (``kind`` as in numeric_image).
-    """
-    df = materialize(df)
-    if bucket is None:
-        bucket = _buckets(df, numeric_image(F.col(order_by[0]), kind))
-    pos = _positions(df, [F.col(c).asc() for c in order_by], F.lit(1), bucket)
-    return pos.withColumn(out, F.col("_before") + 1).drop("_before", "_total")
+
+def number_rows(df: DataFrame, order: list[str | Column], out: str = "row_number") -> DataFrame:
+    """Number the rows 1..N in ``order`` (which must be total: unique keys)."""
+    pos = prefix_totals(df, order, F.lit(1))
+    return pos.withColumn(out, (F.col("_before") + 1).cast("long")).drop("_before", "_total")
+
+
+def running_total(df: DataFrame, order: list[str | Column], amount: str, out: str) -> DataFrame:
+    """Adds ``out``: the sum of non-null ``amount`` over rows up to and including this one."""
+    pos = prefix_totals(df, order, F.coalesce(F.col(amount), F.lit(0)))
+    return pos.withColumn(out, F.col("_before") + F.coalesce(F.col(amount), F.lit(0))).drop(
+        "_before", "_total"
+    )
 
 
 def rank_values(
     df: DataFrame,
     value: str,
-    kind: str = "number",
     rank: str = "_rank",
     total: str = "_n",
+    descending: bool = False,
 ) -> DataFrame:
     """Adds ``rank`` = 1 + number of rows with a strictly smaller ``value`` and ``total`` = N.
 
-    Equal values share a rank. Rows with a null value are ranked among nothing
-    and keep a null rank.
+    With ``descending`` the rank counts strictly larger values instead. Equal
+    values share a rank. Rows with a null value get a null rank.
     """
-    hist = materialize(
-        df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
-    )
-    bucket = _buckets(hist, numeric_image(F.col(value), kind))
-    ranks = _positions(hist, [F.col(value).asc()], F.col("_cnt"), bucket).select(
-        value, (F.col("_before") + 1).alias(rank), F.col("_total").alias(total), "_cnt"
+    hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
+    key = F.col(value).desc() if descending else F.col(value).asc()
+    ranks = prefix_totals(hist, [key], F.col("_cnt")).select(
+        value, (F.col("_before") + 1).cast("long").alias(rank), F.col("_total").cast("long").alias(total), "_cnt"
     )
     hot = ranks.orderBy(F.desc("_cnt"), F.asc(value)).limit(32).select(value)
     return split_hot_join(df, ranks.drop("_cnt"), value, how="left", hot=hot)

@@ -11,6 +11,7 @@ halves away from zero.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,16 +29,36 @@ def _rate(rate) -> F.Column:
 
 
 class Portfolio:
-    """The customer-level pieces of one trailing window, each computed once."""
+    """The customer-level pieces of one trailing window, each computed once on first use."""
 
     def __init__(self, spend: Spend, tiles: int = 5, high_min: int = rfm.HIGH_VALUE_MIN):
         self.spend = spend
-        self.base = rfm.account_category_base(spend)
-        self.metrics = rfm.rfm_metrics(self.base, spend.as_of)
-        self.scores = materialize(rfm.rfm_scores(self.metrics, tiles))
-        self.segments = rfm.value_segments(spend.customers, self.scores, high_min)
-        self.eligible = rfm.eligible_by_customer(self.base)
-        self.heavy = materialize(rfm.heavy_spenders(self.eligible, tiles))
+        self.tiles = tiles
+        self.high_min = high_min
+
+    @cached_property
+    def base(self) -> DataFrame:
+        return rfm.account_category_base(self.spend)
+
+    @cached_property
+    def metrics(self) -> DataFrame:
+        return rfm.rfm_metrics(self.base, self.spend.as_of)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return materialize(rfm.rfm_scores(self.metrics, self.tiles))
+
+    @cached_property
+    def segments(self) -> DataFrame:
+        return rfm.value_segments(self.spend.customers, self.scores, self.high_min)
+
+    @cached_property
+    def eligible(self) -> DataFrame:
+        return rfm.eligible_by_customer(self.base)
+
+    @cached_property
+    def heavy(self) -> DataFrame:
+        return materialize(rfm.heavy_spenders(self.eligible, self.tiles))
 
     def eligible_labelled(self) -> DataFrame:
         """Eligible spend per customer and category with segment and heavy flag."""

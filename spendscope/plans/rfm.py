@@ -52,18 +52,14 @@ def rfm_metrics(base: DataFrame, as_of: str) -> DataFrame:
 def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
     """Adds r_score, f_score and m_score (1..tiles) to the metrics."""
     m = materialize(metrics)
-    m = rank_values(m, "last_trnx_date", kind="date", rank="_r_rank", total="_n")
-    m = rank_values(m.drop("_n"), "frequency", kind="number", rank="_f_rank", total="_n")
-    m = rank_values(m.drop("_n"), "monetary", kind="number", rank="_m_rank", total="_n")
-    return m.select(
-        "customer_id",
-        "last_trnx_date",
-        "recency_days",
-        "frequency",
-        "monetary",
-        tile_score("_r_rank", "_n", tiles).alias("r_score"),
-        tile_score("_f_rank", "_n", tiles).alias("f_score"),
-        tile_score("_m_rank", "_n", tiles).alias("m_score"),
+    scored = m
+    for value, score in (("last_trnx_date", "r_score"), ("frequency", "f_score"), ("monetary", "m_score")):
+        ranked = rank_values(m.select("customer_id", value), value, rank="_rank", total="_n")
+        scored = scored.join(
+            ranked.select("customer_id", tile_score("_rank", "_n", tiles).alias(score)), "customer_id"
+        )
+    return scored.select(
+        "customer_id", "last_trnx_date", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"
     )
 
 
@@ -94,7 +90,7 @@ def eligible_by_customer(base: DataFrame) -> DataFrame:
 def heavy_spenders(eligible: DataFrame, tiles: int = 5) -> DataFrame:
     """customer_id, eligible_spend, heavy: the top tile by eligible spend, ties together."""
     per_customer = eligible.groupBy("customer_id").agg(F.sum("spend").cast(TOTAL).alias("eligible_spend"))
-    ranked = rank_values(per_customer, "eligible_spend", kind="number", rank="_rank", total="_n")
+    ranked = rank_values(per_customer, "eligible_spend", rank="_rank", total="_n")
     heavy = (F.col("_n") >= tiles) & (tile_score("_rank", "_n", tiles) == tiles)
     return ranked.select("customer_id", "eligible_spend", F.coalesce(heavy, F.lit(False)).alias("heavy"))
 

@@ -59,16 +59,24 @@ class Spend:
     months: int = 12
     lower_bound: bool = True
     dedupe: bool = True
+    windowed: bool = True
 
-    def rows(self) -> DataFrame:
+    def rows(self, *extra: str) -> DataFrame:
         """Filtered, de-duplicated spend candidates (not yet tied to a customer).
 
-        Columns: id, account_id, trnx_date, trnx_amt, merchant_code (trimmed), category.
-        Filtering happens before de-duplication: copies of an id are identical,
-        so they pass or fail together, and only surviving rows are shuffled.
+        Columns: id, account_id, trnx_date, trnx_amt, merchant_code (trimmed),
+        ``extra`` fact columns, category. Filtering happens before
+        de-duplication: copies of an id are identical, so they pass or fail
+        together, and only surviving rows are shuffled. Without ``windowed``
+        every dated row counts, whatever its date.
         """
-        f = self.fact.where(
+        dated = (
             window_filter(self.as_of, self.months, self.lower_bound)
+            if self.windowed
+            else F.col("trnx_date").isNotNull()
+        )
+        f = self.fact.where(
+            dated
             & F.col("trnx_amt").isNotNull()
             & F.col("account_id").isNotNull()
             & is_approved("status")
@@ -78,6 +86,7 @@ class Spend:
             "trnx_date",
             "trnx_amt",
             merchant_trim("merchant_code").alias("merchant_code"),
+            *extra,
         )
         if self.dedupe:
             f = f.dropDuplicates(["id"])

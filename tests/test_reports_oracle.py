@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same
 from spendscope import jobs
-from spendscope.plans import cashback, rfm, spend
+from spendscope.plans import cashback, reports, rfm, spend
 
 CASES = [
     (jobs.trailing_spend, spend.TRAILING_SPEND_SQL),
@@ -20,6 +20,29 @@ CASES = [
     (jobs.cashback_rate_scenarios, cashback.CASHBACK_RATE_SCENARIOS_SQL),
     (jobs.spend_distribution, cashback.SPEND_DISTRIBUTION_SQL),
     (jobs.portfolio_by_product, cashback.PORTFOLIO_BY_PRODUCT_SQL),
+    (jobs.account_activity_by_cohort, reports.ACCOUNT_ACTIVITY_BY_COHORT_SQL),
+    (jobs.account_history_lookup, reports.ACCOUNT_HISTORY_LOOKUP_SQL),
+    (jobs.account_spend_trend, reports.ACCOUNT_SPEND_TREND_SQL),
+    (jobs.age_band_spend, reports.AGE_BAND_SPEND_SQL),
+    (jobs.lapsed_customers, reports.LAPSED_CUSTOMERS_SQL),
+    (jobs.product_mix_by_segment, reports.PRODUCT_MIX_BY_SEGMENT_SQL),
+    (jobs.credit_utilization, reports.CREDIT_UTILIZATION_SQL),
+    (jobs.spend_deciles, reports.SPEND_DECILES_SQL),
+    (jobs.multi_account_customers, reports.MULTI_ACCOUNT_CUSTOMERS_SQL),
+    (jobs.chargeback_exposure, reports.CHARGEBACK_EXPOSURE_SQL),
+    (jobs.resent_transactions, reports.RESENT_TRANSACTIONS_SQL),
+    (jobs.geo_segments, reports.GEO_SEGMENTS_SQL),
+    (jobs.rfm_segment_matrix, reports.RFM_SEGMENT_MATRIX_SQL),
+    (jobs.monthly_category_spend, reports.MONTHLY_CATEGORY_SPEND_SQL),
+    (jobs.merchant_status_mix, reports.MERCHANT_STATUS_MIX_SQL),
+    (jobs.revenue_proxy_by_month, reports.REVENUE_PROXY_BY_MONTH_SQL),
+    (jobs.top_customers_by_spend, reports.TOP_CUSTOMERS_BY_SPEND_SQL),
+    (jobs.top_merchants_by_state, reports.TOP_MERCHANTS_BY_STATE_SQL),
+    (jobs.customer_spend_profile, reports.CUSTOMER_SPEND_PROFILE_SQL),
+    (jobs.location_region_spend, reports.LOCATION_REGION_SPEND_SQL),
+    (jobs.product_code_drift, reports.PRODUCT_CODE_DRIFT_SQL),
+    (jobs.timestamp_date_mismatch, reports.TIMESTAMP_DATE_MISMATCH_SQL),
+    (jobs.txn_outside_account_life, reports.TXN_OUTSIDE_ACCOUNT_LIFE_SQL),
 ]
 
 

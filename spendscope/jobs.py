@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendscope.plans import cashback, reports, rfm
+from spendscope.plans import cashback, quality, reports, rfm
 from spendscope.plans.spend import Spend, spend_category_labels
 from spendscope.plans.spend import trailing_spend as _trailing_spend
-from spendscope.schema import DEFAULT_AS_OF, DEFAULT_RATE
-from spendscope.sources.tables import Star
+from spendscope.schema import DEFAULT_AS_OF, DEFAULT_RATE, SEED_PRODUCTS
+from spendscope.session import run_dir
+from spendscope.sources.tables import Star, products_from_rows, read_table
 
 
 def _spend(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, months: int = 12) -> Spend:
@@ -223,3 +224,77 @@ def txn_outside_account_life(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions dated outside their account's open period."""
     star = Star.read(spark, folder)
     return reports.txn_outside_account_life(star.fact, star.accounts)
+
+
+# --- integrity, quality and merges ------------------------------------------------------
+
+
+def _tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
+    return {n: read_table(spark, folder, n) for n in names}
+
+
+STAR = ("dim_products", "dim_customers", "dim_accounts", "fact_transactions")
+ALL_TABLES = ("dim_products", "product_updates", "dim_customers", "dim_accounts", "fact_transactions", "fact_csv_lines")
+
+
+def key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Values breaking the primary keys or the unique account number."""
+    return quality.star_key_violations(_tables(spark, folder, STAR))
+
+
+def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Child rows whose foreign key has no parent, for the star's four foreign keys."""
+    return quality.star_orphan_rows(_tables(spark, folder, STAR))
+
+
+def validate_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Violation counts per check and table; failing rows go to a quarantine table."""
+    out = run_dir(spark, "validate_star_schema")
+    return quality.validate_star_schema(spark, _tables(spark, folder, STAR), f"{out}/quarantine")
+
+
+def quarantine_bad_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the fact into clean and quarantined rows; return the quarantined ids and reasons."""
+    star = Star.read(spark, folder)
+    out = run_dir(spark, "quarantine_bad_transactions")
+    return quality.quarantine_bad_transactions(star.fact, star.accounts, star.products, f"{out}/fact_checked")
+
+
+def dedupe_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fact with one row per id and return it."""
+    out = run_dir(spark, "dedupe_transactions")
+    return quality.dedupe_transactions(read_table(spark, folder, "fact_transactions"), f"{out}/fact_transactions")
+
+
+def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts and distinct first-column values of every table."""
+    return quality.reconcile_row_counts(_tables(spark, folder, ALL_TABLES))
+
+
+def _staged_products(spark: SparkSession, folder: str, out: str) -> str:
+    target = f"{out}/dim_products"
+    read_table(spark, folder, "dim_products").write.mode("overwrite").parquet(target)
+    return target
+
+
+def seed_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert the four literal card products where their codes are absent (reruns are safe)."""
+    out = run_dir(spark, "seed_products")
+    target = _staged_products(spark, folder, out)
+    seeds = products_from_rows(spark, SEED_PRODUCTS)
+    return quality.merge_products(spark, target, seeds, None, f"{out}/staging")
+
+
+def merge_product_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the product update batch into the product table: new codes only."""
+    out = run_dir(spark, "merge_product_updates")
+    target = _staged_products(spark, folder, out)
+    batch = read_table(spark, folder, "product_updates")
+    return quality.merge_products(
+        spark, target, batch, "update_seq", f"{out}/staging", rejected=f"{out}/rejected_updates"
+    )
+
+
+def account_row_number(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account numbered 1..N in account id order."""
+    return quality.account_row_number(read_table(spark, folder, "dim_accounts"))

@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same
 from spendscope import jobs
-from spendscope.plans import cashback, reports, rfm, spend
+from spendscope.plans import cashback, quality, reports, rfm, spend
 
 CASES = [
     (jobs.trailing_spend, spend.TRAILING_SPEND_SQL),
@@ -43,6 +43,15 @@ CASES = [
     (jobs.product_code_drift, reports.PRODUCT_CODE_DRIFT_SQL),
     (jobs.timestamp_date_mismatch, reports.TIMESTAMP_DATE_MISMATCH_SQL),
     (jobs.txn_outside_account_life, reports.TXN_OUTSIDE_ACCOUNT_LIFE_SQL),
+    (jobs.key_violations, quality.KEY_VIOLATIONS_SQL),
+    (jobs.orphan_rows, quality.ORPHAN_ROWS_SQL),
+    (jobs.validate_star_schema, quality.VALIDATE_STAR_SCHEMA_SQL),
+    (jobs.quarantine_bad_transactions, quality.QUARANTINE_BAD_TRANSACTIONS_SQL),
+    (jobs.dedupe_transactions, quality.DEDUPE_TRANSACTIONS_SQL),
+    (jobs.reconcile_row_counts, quality.RECONCILE_ROW_COUNTS_SQL),
+    (jobs.seed_products, quality.SEED_PRODUCTS_SQL),
+    (jobs.merge_product_updates, quality.MERGE_PRODUCT_UPDATES_SQL),
+    (jobs.account_row_number, quality.ACCOUNT_ROW_NUMBER_SQL),
 ]
 
 

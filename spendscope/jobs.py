@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendscope.plans import cashback, quality, reports, rfm
+from pyspark.sql import functions as F
+
+from spendscope.plans import cashback, load, quality, reports, rfm
 from spendscope.plans.spend import Spend, spend_category_labels
 from spendscope.plans.spend import trailing_spend as _trailing_spend
-from spendscope.schema import DEFAULT_AS_OF, DEFAULT_RATE, SEED_PRODUCTS
+from spendscope.schema import DEFAULT_AS_OF, DEFAULT_RATE, FACT, SEED_PRODUCTS
 from spendscope.session import run_dir
 from spendscope.sources.tables import Star, products_from_rows, read_table
 
@@ -298,3 +300,50 @@ def merge_product_updates(spark: SparkSession, folder: str) -> DataFrame:
 def account_row_number(spark: SparkSession, folder: str) -> DataFrame:
     """Every account numbered 1..N in account id order."""
     return quality.account_row_number(read_table(spark, folder, "dim_accounts"))
+
+
+# --- CSV chunk load ---------------------------------------------------------------------
+
+
+def conform_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity and first failing rule of every received CSV data line; rejects are quarantined."""
+    out = run_dir(spark, "conform_csv_lines")
+    checked = load.conform_csv_lines(read_table(spark, folder, "fact_csv_lines"))
+    checked.where(~F.col("valid")).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return checked
+
+
+def assign_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """New ids for valid loaded lines without one, continuing the fact's sequence."""
+    return load.assign_surrogate_ids(
+        read_table(spark, folder, "fact_csv_lines"), read_table(spark, folder, "fact_transactions")
+    )
+
+
+def _loaded_fact(spark: SparkSession, folder: str, job: str) -> tuple[DataFrame, str]:
+    """Copy the fact into a fresh target, load the CSV lines into it; return (report, target)."""
+    out = run_dir(spark, job)
+    fact = read_table(spark, folder, "fact_transactions")
+    target = f"{out}/fact_transactions"
+    fact.write.mode("overwrite").parquet(target)
+    report = load.bulk_load(
+        spark,
+        read_table(spark, folder, "fact_csv_lines"),
+        fact,
+        target,
+        staging=f"{out}/load_plan",
+        quarantine=f"{out}/quarantine",
+    )
+    return report, target
+
+
+def bulk_load_csv_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the received CSV chunks into a copy of the fact; per-file counts."""
+    report, _ = _loaded_fact(spark, folder, "bulk_load_csv_chunks")
+    return report
+
+
+def upsert_loaded_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after the CSV load: given rows plus each new loaded row once."""
+    _, target = _loaded_fact(spark, folder, "upsert_loaded_transactions")
+    return spark.read.schema(FACT).parquet(target)

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from spendscope.plans import cashback, load, quality, reports, rfm
 from spendscope.plans.spend import Spend, spend_category_labels
 from spendscope.plans.spend import trailing_spend as _trailing_spend
-from spendscope.schema import DEFAULT_AS_OF, DEFAULT_RATE, FACT, SEED_PRODUCTS
+from spendscope.operators import layout
+from spendscope.schema import CUSTOMERS, DEFAULT_AS_OF, DEFAULT_RATE, FACT, SEED_PRODUCTS
 from spendscope.session import run_dir
+from spendscope.sources import csv_io
 from spendscope.sources.tables import Star, products_from_rows, read_table
 
 
@@ -347,3 +349,59 @@ def upsert_loaded_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The fact after the CSV load: given rows plus each new loaded row once."""
     _, target = _loaded_fact(spark, folder, "upsert_loaded_transactions")
     return spark.read.schema(FACT).parquet(target)
+
+
+# --- CSV export and layouts -------------------------------------------------------------
+
+
+def export_fact_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the whole fact as a headed CSV directory and return it read back."""
+    out = run_dir(spark, "export_fact_csv")
+    csv_io.write_csv(read_table(spark, folder, "fact_transactions"), f"{out}/fact_csv")
+    return csv_io.read_csv(spark, f"{out}/fact_csv", FACT)
+
+
+def split_fact_csv(spark: SparkSession, folder: str, max_rows: int = csv_io.CHUNK_ROWS) -> DataFrame:
+    """Rewrite the fact as headed CSV files of at most ``max_rows`` rows; per-file summary."""
+    out = run_dir(spark, "split_fact_csv")
+    csv_io.write_csv(read_table(spark, folder, "fact_transactions"), f"{out}/chunks", max_rows=max_rows)
+    return csv_io.file_summary(spark, f"{out}/chunks", FACT)
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write customers as headed CSV and read them back with the declared schema."""
+    out = run_dir(spark, "csv_round_trip")
+    csv_io.write_csv(read_table(spark, folder, "dim_customers"), f"{out}/customers_csv")
+    return csv_io.read_csv(spark, f"{out}/customers_csv", CUSTOMERS)
+
+
+def layout_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fact partitioned by month; rows per written partition."""
+    out = run_dir(spark, "layout_by_month")
+    layout.write_by_month(read_table(spark, folder, "fact_transactions"), f"{out}/fact_by_month")
+    written = spark.read.parquet(f"{out}/fact_by_month")
+    return written.groupBy("trnx_month").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def layout_bucketed(spark: SparkSession, folder: str, buckets: int = 64) -> DataFrame:
+    """Bucket fact and accounts by account; count distinct ids per account through a
+    join that moves no data."""
+    out = run_dir(spark, "layout_bucketed")
+    fact_t = layout.write_bucketed(
+        read_table(spark, folder, "fact_transactions"), f"{out}/fact", "account_id", buckets, ["account_id", "trnx_date"]
+    )
+    acct_t = layout.write_bucketed(read_table(spark, folder, "dim_accounts"), f"{out}/accounts", "account_id", buckets)
+    return reports.transactions_per_account(spark.table(fact_t), spark.table(acct_t))
+
+
+def layout_clustered(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster the fact by product and ZIP and customers by geography; rows per product."""
+    out = run_dir(spark, "layout_clustered")
+    layout.write_clustered(
+        read_table(spark, folder, "fact_transactions"), f"{out}/fact", ["product_code", "location_zipcode"], "id"
+    )
+    layout.write_clustered(
+        read_table(spark, folder, "dim_customers"), f"{out}/customers", ["country", "state", "city"], "customer_id"
+    )
+    written = spark.read.parquet(f"{out}/fact")
+    return written.groupBy("product_code").agg(F.count(F.lit(1)).alias("row_count"))

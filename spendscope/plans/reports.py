@@ -854,3 +854,16 @@ j AS (
 )
 SELECT * FROM j WHERE issue IS NOT NULL
 """
+
+
+def transactions_per_account(fact: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account: owner and number of distinct fact ids (0 when none).
+
+    Meant for a fact and accounts bucketed alike on account_id: the sort-merge
+    join (hinted, so a small side is not broadcast instead) and the per-account
+    count then run inside each bucket without an exchange.
+    """
+    joined = accounts.select("account_id", "customer_id").join(
+        fact.select("account_id", "id").hint("shuffle_merge"), "account_id", "left"
+    )
+    return joined.groupBy("account_id", "customer_id").agg(F.countDistinct("id").alias("transactions"))

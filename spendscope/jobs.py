@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from spendscope.plans import cashback, load, quality, reports, rfm
+from spendscope.plans import cashback, generate, load, quality, reports, rfm
 from spendscope.plans.spend import Spend, spend_category_labels
 from spendscope.plans.spend import trailing_spend as _trailing_spend
 from spendscope.operators import layout
@@ -405,3 +405,27 @@ def layout_clustered(spark: SparkSession, folder: str) -> DataFrame:
     )
     written = spark.read.parquet(f"{out}/fact")
     return written.groupBy("product_code").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# --- generation ---------------------------------------------------------------------------
+
+
+def generate_transactions_per_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass 1: 5 to 15 synthetic transactions per account with burst-clustered dates."""
+    star = Star.read(spark, folder)
+    return generate.transactions_per_account(star.accounts, star.customers)
+
+
+def generate_transactions_fixed(spark: SparkSession, folder: str, rows: int = 800_000, stride: int = 17) -> DataFrame:
+    """Pass 2: exactly ``rows`` synthetic transactions dealt over all accounts by a stride key."""
+    star = Star.read(spark, folder)
+    return generate.transactions_fixed(star.accounts, star.customers, rows, stride)
+
+
+def populate_fact_transactions(spark: SparkSession, folder: str, rows: int = 800_000) -> DataFrame:
+    """Both passes with ids, checks and the month layout, written to a fresh fact table."""
+    star = Star.read(spark, folder)
+    out = run_dir(spark, "populate_fact_transactions")
+    return generate.populate_fact(
+        spark, star.accounts, star.customers, star.products, f"{out}/fact_transactions", f"{out}/quarantine", rows=rows
+    )

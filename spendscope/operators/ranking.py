@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.operators.joins import split_hot_join
+from spendscope.session import materialize
 
 
 def _ranges(df: DataFrame) -> int:
@@ -34,7 +35,10 @@ def prefix_totals(table: DataFrame, order: list[str | Column], weight: Column) -
     ``order`` must be a total order on the rows (add a unique tie-breaker).
     """
     order_cols = [_as_order(c) for c in order]
-    t = (
+    # The range of each row is fixed once: the ranged rows are checkpointed, so the
+    # window below and the per-range totals see the same ranges (every evaluation
+    # of a range exchange samples its own bounds).
+    t = materialize(
         table.withColumn("_w", weight.cast("decimal(38,2)") if _is_decimal(table, weight) else weight.cast("long"))
         .repartitionByRange(_ranges(table), *order_cols)
         .withColumn("_range", F.spark_partition_id())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from spendscope.plans import cashback, generate, load, quality, reports, rfm
+from spendscope.plans import cashback, generate, load, models, quality, reports, rfm, sketches
 from spendscope.plans.spend import Spend, spend_category_labels
 from spendscope.plans.spend import trailing_spend as _trailing_spend
 from spendscope.operators import layout
@@ -429,3 +429,33 @@ def populate_fact_transactions(spark: SparkSession, folder: str, rows: int = 800
     return generate.populate_fact(
         spark, star.accounts, star.customers, star.products, f"{out}/fact_transactions", f"{out}/quarantine", rows=rows
     )
+
+
+# --- sketches and models -----------------------------------------------------------------
+
+
+def approx_distinct_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct card numbers per card product, with exact transaction counts."""
+    star = Star.read(spark, folder)
+    return sketches.approx_distinct_cards(star.fact, star.accounts)
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of approved amounts per category."""
+    return sketches.approx_amount_quantiles(read_table(spark, folder, "fact_transactions"))
+
+
+def approx_merchant_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers and exact transactions per merchant code and month."""
+    return sketches.approx_merchant_reach(_spend(spark, folder))
+
+
+def rfm_kmeans_clusters(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, k: int = 4) -> DataFrame:
+    """Customers clustered by k-means on recency, frequency and monetary value."""
+    out, _ = models.rfm_kmeans(_portfolio(spark, folder, as_of), k=k)
+    return out.drop("features")
+
+
+def baseline_spend_forecast(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Next-12-month eligible spend of heavy customers without the offer, and its cashback."""
+    return models.baseline_spend_forecast(_portfolio(spark, folder, as_of))

@@ -1,6 +1,7 @@
 """Exact global ranks, row numbers and running totals without a single-partition window.
 
-``ROW_NUMBER() OVER (ORDER BY k)`` with no partition runs in one task. Here the
+``ROW_NUMBER() OVER (ORDER BY k)`` with no partition runs in one task. That is
+only done here when the input is checked to be small; otherwise the
 rows are range-partitioned on the full ordering (Spark samples the bounds;
 because the ordering is total, even a run of equal leading values is cut
 across partitions), each range is ordered by its own window task, and each
@@ -20,6 +21,15 @@ from spendscope.operators.joins import split_hot_join
 from spendscope.session import materialize
 
 
+# Up to this many rows, one ordered window task is cheaper than range partitioning;
+# the bound is checked with a count before the single-task path is taken.
+SINGLE_TASK_ROWS = 200_000
+
+
+def _fits_one_task(df: DataFrame) -> bool:
+    return df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS
+
+
 def _ranges(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
@@ -35,11 +45,20 @@ def prefix_totals(table: DataFrame, order: list[str | Column], weight: Column) -
     ``order`` must be a total order on the rows (add a unique tie-breaker).
     """
     order_cols = [_as_order(c) for c in order]
+    w_col = weight.cast("decimal(38,2)") if _is_decimal(table, weight) else weight.cast("long")
+    if _fits_one_task(table):
+        earlier_all = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            table.withColumn("_w", w_col)
+            .withColumn("_before", F.coalesce(F.sum("_w").over(earlier_all), F.lit(0)))
+            .withColumn("_total", F.sum("_w").over(Window.partitionBy()))
+            .drop("_w")
+        )
     # The range of each row is fixed once: the ranged rows are checkpointed, so the
     # window below and the per-range totals see the same ranges (every evaluation
     # of a range exchange samples its own bounds).
     t = materialize(
-        table.withColumn("_w", weight.cast("decimal(38,2)") if _is_decimal(table, weight) else weight.cast("long"))
+        table.withColumn("_w", w_col)
         .repartitionByRange(_ranges(table), *order_cols)
         .withColumn("_range", F.spark_partition_id())
     )
@@ -92,8 +111,12 @@ def rank_values(
     """
     hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
     key = F.col(value).desc() if descending else F.col(value).asc()
+    small = _fits_one_task(hist)
     ranks = prefix_totals(hist, [key], F.col("_cnt")).select(
         value, (F.col("_before") + 1).cast("long").alias(rank), F.col("_total").cast("long").alias(total), "_cnt"
     )
+    if small:
+        # At most SINGLE_TASK_ROWS distinct values (checked): broadcasting them is bounded.
+        return df.join(F.broadcast(ranks.drop("_cnt")), value, "left")
     hot = ranks.orderBy(F.desc("_cnt"), F.asc(value)).limit(32).select(value)
     return split_hot_join(df, ranks.drop("_cnt"), value, how="left", hot=hot)

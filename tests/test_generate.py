@@ -145,10 +145,27 @@ def test_populate_ids_checks_and_rerun(spark, data_dir):
     assert sorted(again.collect()) == sorted(first.collect())
 
 
-def test_row_numbers_exact_over_many_ranges(spark):
-    df = spark.range(0, 200_000, numPartitions=13).select(
+@pytest.mark.parametrize("single_task_rows", [1_000, 200_000])
+def test_row_numbers_exact_over_many_ranges(spark, monkeypatch, single_task_rows):
+    from spendscope.operators import ranking
+
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", single_task_rows)
+    df = spark.range(0, 50_000, numPartitions=13).select(
         F.sha2(F.col("id").cast("string"), 256).alias("k"), F.col("id")
     )
     out = number_rows(df, ["k"], out="rn").collect()
     by_key = sorted(out, key=lambda r: r.k.encode())
-    assert [r.rn for r in by_key] == list(range(1, 200_001))
+    assert [r.rn for r in by_key] == list(range(1, 50_001))
+
+
+@pytest.mark.parametrize("single_task_rows", [10, 200_000])
+def test_tie_ranks_on_both_paths(spark, monkeypatch, single_task_rows):
+    from spendscope.operators import ranking
+
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", single_task_rows)
+    # Made-up values for the test: a hot value held by a third of the rows, and ties.
+    values = [7] * 300 + [v % 97 for v in range(600)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "k long, v long")
+    got = {r.k: (r.r, r.n) for r in ranking.rank_values(df, "v", rank="r", total="n").collect()}
+    for i, v in enumerate(values):
+        assert got[i] == (1 + sum(1 for w in values if w < v), len(values))

@@ -38,7 +38,9 @@ def _as_order(c: str | Column) -> Column:
     return F.col(c).asc() if isinstance(c, str) else c
 
 
-def prefix_totals(table: DataFrame, order: list[str | Column], weight: Column) -> DataFrame:
+def prefix_totals(
+    table: DataFrame, order: list[str | Column], weight: Column, small: bool | None = None
+) -> DataFrame:
     """Adds ``_before`` (total ``weight`` of the rows strictly earlier in ``order``)
     and ``_total`` (the total weight of all rows).
 
@@ -46,7 +48,7 @@ def prefix_totals(table: DataFrame, order: list[str | Column], weight: Column) -
     """
     order_cols = [_as_order(c) for c in order]
     w_col = weight.cast("decimal(38,2)") if _is_decimal(table, weight) else weight.cast("long")
-    if _fits_one_task(table):
+    if small if small is not None else _fits_one_task(table):
         earlier_all = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
         return (
             table.withColumn("_w", w_col)
@@ -103,16 +105,19 @@ def rank_values(
     rank: str = "_rank",
     total: str = "_n",
     descending: bool = False,
+    distinct_values: int | None = None,
 ) -> DataFrame:
     """Adds ``rank`` = 1 + number of rows with a strictly smaller ``value`` and ``total`` = N.
 
     With ``descending`` the rank counts strictly larger values instead. Equal
     values share a rank. Rows with a null value get a null rank.
+    ``distinct_values`` may pass an exact count of distinct values the caller
+    already has, which chooses the path without another job.
     """
     hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
     key = F.col(value).desc() if descending else F.col(value).asc()
-    small = _fits_one_task(hist)
-    ranks = prefix_totals(hist, [key], F.col("_cnt")).select(
+    small = _fits_one_task(hist) if distinct_values is None else distinct_values <= SINGLE_TASK_ROWS
+    ranks = prefix_totals(hist, [key], F.col("_cnt"), small=small).select(
         value, (F.col("_before") + 1).cast("long").alias(rank), F.col("_total").cast("long").alias(total), "_cnt"
     )
     if small:

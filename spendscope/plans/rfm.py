@@ -52,9 +52,12 @@ def rfm_metrics(base: DataFrame, as_of: str) -> DataFrame:
 def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
     """Adds r_score, f_score and m_score (1..tiles) to the metrics."""
     m = materialize(metrics)
+    metric_scores = (("last_trnx_date", "r_score"), ("frequency", "f_score"), ("monetary", "m_score"))
+    # One job sizes all three value histograms, which picks each ranking's path.
+    sizes = m.agg(*[F.countDistinct(v).alias(v) for v, _ in metric_scores]).first()
     scored = m
-    for value, score in (("last_trnx_date", "r_score"), ("frequency", "f_score"), ("monetary", "m_score")):
-        ranked = rank_values(m.select("customer_id", value), value, rank="_rank", total="_n")
+    for value, score in metric_scores:
+        ranked = rank_values(m.select("customer_id", value), value, rank="_rank", total="_n", distinct_values=sizes[value])
         scored = scored.join(
             ranked.select("customer_id", tile_score("_rank", "_n", tiles).alias(score)), "customer_id"
         )

@@ -44,13 +44,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut ``df``'s lineage with a reliable checkpoint in the shared folder.
+    """Cut ``df``'s lineage: write it once as a Parquet table in the shared folder and read it back.
 
-    Used before a DataFrame feeds both a driver-side statistic and the main
-    plan, so the expensive upstream scan runs once and survives executor loss.
+    Used before a DataFrame is read more than once (a driver-side statistic
+    and the main plan, or two branches), so the upstream work runs once and
+    survives executor loss. Unlike an RDD checkpoint, the write computes the
+    rows a single time and keeps them columnar.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from spendscope.plans import cashback, generate, load, models, quality, reports, rfm, sketches
+from spendscope.plans import cashback, dimensions, generate, load, models, quality, reports, rfm, sketches
 from spendscope.plans.spend import Spend, spend_category_labels
 from spendscope.plans.spend import trailing_spend as _trailing_spend
 from spendscope.operators import layout
-from spendscope.schema import CUSTOMERS, DEFAULT_AS_OF, DEFAULT_RATE, FACT, SEED_PRODUCTS
+from spendscope.schema import ACCOUNTS, CUSTOMERS, DEFAULT_AS_OF, DEFAULT_RATE, FACT, SEED_PRODUCTS
 from spendscope.session import run_dir
 from spendscope.sources import csv_io
 from spendscope.sources.tables import Star, products_from_rows, read_table
@@ -459,3 +459,27 @@ def rfm_kmeans_clusters(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
 def baseline_spend_forecast(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Next-12-month eligible spend of heavy customers without the offer, and its cashback."""
     return models.baseline_spend_forecast(_portfolio(spark, folder, as_of))
+
+
+# --- dimension generation -------------------------------------------------------------------
+
+
+def _generated_dimensions(spark: SparkSession, folder: str, job: str) -> str:
+    """Generate as many customers (one account each) as the given customer table holds."""
+    n = read_table(spark, folder, "dim_customers").count()
+    out = run_dir(spark, job)
+    rows = dimensions.customer_account_rows(spark, n)
+    dimensions.write_dimensions(rows, f"{out}/dim_customers", f"{out}/dim_accounts")
+    return out
+
+
+def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """A synthetic customer table the size of the given one (written with its accounts)."""
+    out = _generated_dimensions(spark, folder, "generate_customers")
+    return spark.read.schema(CUSTOMERS).parquet(f"{out}/dim_customers")
+
+
+def generate_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """One synthetic account per generated customer (written after the customers)."""
+    out = _generated_dimensions(spark, folder, "generate_accounts")
+    return spark.read.schema(ACCOUNTS).parquet(f"{out}/dim_accounts")

@@ -189,6 +189,16 @@ SEED_PRODUCTS = (
 # below 87 -> 104, otherwise 103 (about 40/25/22/13 percent).
 PRODUCT_WEIGHTS = ((40, 101), (65, 102), (87, 104), (100, 103))
 
+# Generated customers: marital status by n % 3, and state with its city by n % 5.
+MARITAL_STATUSES = ("Single", "Married", "Divorced")
+STATE_CITIES = (
+    ("New York", "New York City"),
+    ("California", "Los Angeles"),
+    ("Texas", "Houston"),
+    ("Florida", "Miami"),
+    ("Illinois", "Chicago"),
+)
+
 # Transaction location ZIP ranges by region (first five characters, inclusive).
 ZIP_REGIONS = (
     ("NY", 10001, 10483),

@@ -62,21 +62,35 @@ def _row_json(df: DataFrame) -> F.Column:
 
 
 def _failing_rows(tables: dict[str, DataFrame]) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """Every row failing a check, tagged (check_name, table_name, row_json), and the check list."""
+    """Every row failing a check, tagged (check_name, table_name, row_json), and the check list.
+
+    Checks that look at one row (a null key, over-long text) are evaluated
+    together in one pass per table: each row gets the array of its failing
+    checks, exploded into one output row per failure. Key repeats and foreign
+    keys need a join each.
+    """
     parts, checks = [], []
 
     def tag(df: DataFrame, check: str, table: str) -> DataFrame:
         return df.select(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), _row_json(df).alias("row_json"))
 
-    for table, key in PRIMARY_KEYS.items():
+    for table in tables:
         df = tables[table]
-        counts = key_counts(df, key)
-        repeated = counts.where(F.col(key).isNotNull() & (F.col("row_count") > 1))
-        hot = repeated.orderBy(F.desc("row_count")).limit(32).select(key)
-        held = split_hot_join(df, repeated.select(key), key, hot=hot)
-        bad = df.where(F.col(key).isNull()).unionByName(held)
-        parts.append(tag(bad, "primary_key", table))
-        checks.append(("primary_key", table))
+        row_checks = []
+        key = PRIMARY_KEYS.get(table)
+        if key:
+            row_checks.append(F.when(F.col(key).isNull(), F.lit("primary_key")))
+            checks.append(("primary_key", table))
+        for column, predicate in too_long(df, TEXT_LENGTHS.get(table, {})).items():
+            row_checks.append(F.when(predicate, F.lit(f"length:{column}")))
+            checks.append((f"length:{column}", table))
+        if row_checks:
+            failed = df.select(F.explode(F.array_compact(F.array(*row_checks))).alias("check_name"), _row_json(df).alias("row_json"))
+            parts.append(failed.select("check_name", F.lit(table).alias("table_name"), "row_json"))
+        if key:
+            repeated = key_counts(df, key).where(F.col(key).isNotNull() & (F.col("row_count") > 1))
+            hot = repeated.orderBy(F.desc("row_count")).limit(32).select(key)
+            parts.append(tag(split_hot_join(df, repeated.select(key), key, hot=hot), "primary_key", table))
     for table, key in UNIQUE_KEYS.items():
         df = tables[table]
         repeated = key_counts(df, key).where(F.col(key).isNotNull() & (F.col("row_count") > 1)).select(key)
@@ -85,11 +99,6 @@ def _failing_rows(tables: dict[str, DataFrame]) -> tuple[DataFrame, list[tuple[s
     for child, fk, parent, pk in FOREIGN_KEYS:
         parts.append(tag(orphan_rows(tables[child], fk, tables[parent], pk), f"foreign_key:{fk}", child))
         checks.append((f"foreign_key:{fk}", child))
-    for table, lengths in TEXT_LENGTHS.items():
-        df = tables[table]
-        for column, predicate in too_long(df, lengths).items():
-            parts.append(tag(df.where(predicate), f"length:{column}", table))
-            checks.append((f"length:{column}", table))
     return union_all(parts), checks
 
 

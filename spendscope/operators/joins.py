@@ -2,10 +2,11 @@
 
 A sort-merge join sends every row of a key to one task, so an account holding a
 third of all transactions would make one task do a third of the work. The
-split join below finds the most frequent keys of the large side with a
-map-side-combined count (bounded to ``limit`` keys), joins those rows against a
-broadcast of their few dimension rows, and joins everything else with the usual
-shuffle. Both halves run in parallel on every executor.
+salted join below finds the most frequent keys (a bounded top-k from a
+map-side-combined count), spreads the rows of those keys over ``salts``
+sub-keys, and copies each of their few dimension rows once per sub-key. All
+other keys keep sub-key 0. One pass over the large side, one shuffle join;
+only ``limit`` x ``salts`` dimension rows are added.
 """
 
 from __future__ import annotations
@@ -13,13 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# How many of the most frequent keys take the broadcast path. The broadcast side
-# holds at most this many dimension rows (the dimension is unique on its key).
+# How many of the most frequent keys are spread over sub-keys.
 HOT_KEY_LIMIT = 32
 
 
 def frequent_keys(df: DataFrame, key: str, limit: int = HOT_KEY_LIMIT) -> DataFrame:
-    """The ``limit`` most frequent non-null values of ``key``: a bounded, broadcastable table."""
+    """The ``limit`` most frequent non-null values of ``key``: a bounded, broadcastable table.
+
+    Pass a narrow frame (the key column of the raw table) to keep this to a
+    one-column scan with map-side counting.
+    """
     return (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -37,18 +41,30 @@ def split_hot_join(
     how: str = "inner",
     hot: DataFrame | None = None,
     limit: int = HOT_KEY_LIMIT,
+    salts: int | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small`` (unique on ``key``) without a straggler task for hot keys.
 
-    ``how`` is 'inner' or 'left' (``big`` is always the preserved side).
-    ``hot`` may supply the hot keys when the caller already knows them (for
-    example from a histogram); it must hold at most ``limit`` rows.
+    ``how`` is 'inner' or 'left' (``big`` is the preserved side). ``hot`` may
+    supply the hot keys (at most ``limit`` rows), for example from a histogram
+    or from the key column of the raw table; otherwise they are counted on
+    ``big``. ``salts`` defaults to the session's shuffle partition count.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    hot_keys = F.broadcast(hot if hot is not None else frequent_keys(big, key, limit))
-    hot_rows = big.join(hot_keys, key, "left_semi")
-    cold_rows = big.join(hot_keys, key, "left_anti")
-    # At most `limit` rows: `small` holds one row per key.
-    hot_dim = F.broadcast(small.join(hot_keys, key, "left_semi"))
-    return hot_rows.join(hot_dim, key, how).unionByName(cold_rows.join(small, key, how))
+    spark = big.sparkSession
+    n = salts or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    hot_keys = (hot if hot is not None else frequent_keys(big.select(key), key, limit)).limit(limit)
+    # At most `limit` rows: broadcasting them is bounded.
+    flags = F.broadcast(hot_keys.select(key, F.lit(True).alias("_hot")))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(n))
+    salted_big = (
+        big.join(flags, key, "left")
+        .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("long"))
+        .drop("_hot")
+    )
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).otherwise(
+        F.array(F.lit(0).cast("long"))
+    )
+    salted_small = small.join(flags, key, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

@@ -15,7 +15,7 @@ from spendscope.operators.integrity import (
     too_long,
     union_all,
 )
-from spendscope.operators.joins import split_hot_join
+from spendscope.operators.joins import frequent_keys, split_hot_join
 from spendscope.operators.merge import first_per_key, insert_if_absent
 from spendscope.operators.ranking import number_rows
 from spendscope.schema import (
@@ -121,7 +121,8 @@ def quarantine_reasons(fact: DataFrame, accounts: DataFrame, products: DataFrame
     rows = fact.dropDuplicates(["id"])
     known_accounts = accounts.select("account_id", F.lit(True).alias("_acct"))
     known_products = products.select("product_code", F.lit(True).alias("_prod")).distinct()
-    joined = split_hot_join(rows, known_accounts, "account_id", how="left").join(
+    hot = frequent_keys(fact.select("account_id"), "account_id")
+    joined = split_hot_join(rows, known_accounts, "account_id", how="left", hot=hot).join(
         known_products, "product_code", "left"
     )
     st = status_norm("status")

@@ -24,7 +24,7 @@ from spendscope.functions.columns import (
     tile_score,
     zip_region,
 )
-from spendscope.operators.joins import split_hot_join
+from spendscope.operators.joins import frequent_keys, split_hot_join
 from spendscope.operators.ranking import rank_values, running_total
 from spendscope.plans import rfm
 from spendscope.plans.cashback import Portfolio
@@ -542,7 +542,8 @@ def txn_outside_account_life(fact: DataFrame, accounts: DataFrame) -> DataFrame:
         .dropDuplicates(["id"])
     )
     life = accounts.select("account_id", "account_start_date", "account_end_date")
-    joined = split_hot_join(rows, life, "account_id")
+    hot = frequent_keys(fact.select("account_id"), "account_id")
+    joined = split_hot_join(rows, life, "account_id", hot=hot)
     issue = (
         F.when(
             F.col("account_start_date").isNotNull() & (F.col("account_start_date") > F.col("trnx_date")),

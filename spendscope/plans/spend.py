@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.columns import is_approved, merchant_trim, spend_category
-from spendscope.operators.joins import split_hot_join
+from spendscope.operators.joins import frequent_keys, split_hot_join
 from spendscope.schema import DEFAULT_AS_OF, ELIGIBLE_CATEGORIES
 
 
@@ -115,8 +115,13 @@ class Spend:
         return self.by_account("category", rows=rows)
 
     def with_customer(self) -> DataFrame:
-        """Row-level spend rows with customer_id (hot accounts go through a broadcast)."""
-        return split_hot_join(self.rows(), self.owners(), "account_id")
+        """Row-level spend rows with customer_id; the busiest accounts are salted.
+
+        The hot accounts are counted on the fact's account_id column alone (a
+        narrow scan with map-side counting), not on the de-duplicated rows.
+        """
+        hot = frequent_keys(self.fact.select("account_id"), "account_id")
+        return split_hot_join(self.rows(), self.owners(), "account_id", hot=hot)
 
 
 def trailing_spend(spend: Spend) -> DataFrame:

@@ -28,6 +28,8 @@ SEED = "spendscope"
 NOW = "2026-01-24 12:00:00"
 FIRST_DAY = "2024-12-01"
 MINUTES_PER_YEAR = 525_600
+ROWS_PER_TASK = 2_000_000
+BROADCAST_ACCOUNTS = 200_000
 
 GENERATED_COLUMNS = ["seq_n"] + [f.name for f in FACT_CORE.fields if f.name != "id"]
 
@@ -145,12 +147,18 @@ def transactions_fixed(
         raise ValueError("no accounts with a known customer to deal rows to")
     if math.gcd(stride, a) != 1:
         raise ValueError(f"stride {stride} shares a factor with the account count {a}")
-    series = numbered.sparkSession.range(1, rows + 1).select(
+    spark = numbered.sparkSession
+    # The series drives the work: at least one partition per core, and about
+    # ROWS_PER_TASK rows per task beyond that.
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+    series = spark.range(1, rows + 1, numPartitions=parts).select(
         F.col("id").alias("_n"), (F.pmod(F.col("id") * stride, F.lit(a)) + 1).alias("_idx")
     )
-    # Keys are dealt evenly (every account gets rows // A or rows // A + 1 rows), so the
-    # join is balanced; Spark broadcasts the accounts when their size allows.
-    dealt = series.join(numbered, "_idx")
+    # Keys are dealt evenly (every account gets rows // A or rows // A + 1 rows), so a
+    # shuffle join is balanced; up to BROADCAST_ACCOUNTS accounts (counted above) are
+    # broadcast instead, keeping the series partitions as they are.
+    accounts_side = F.broadcast(numbered) if a <= BROADCAST_ACCOUNTS else numbered
+    dealt = series.join(accounts_side, "_idx")
     n = F.col("_n")
     g = h(seed, F.concat(F.col("account_number"), n.cast("string")))
     day = F.when(F.pmod(g, F.lit(2)) == 0, F.pmod(h(seed, n.cast("string")), F.lit(14))).otherwise(

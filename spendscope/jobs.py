@@ -277,7 +277,7 @@ def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _staged_products(spark: SparkSession, folder: str, out: str) -> str:
     target = f"{out}/dim_products"
-    read_table(spark, folder, "dim_products").write.mode("overwrite").parquet(target)
+    read_table(spark, folder, "dim_products").write.parquet(target)
     return target
 
 
@@ -311,7 +311,7 @@ def conform_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Validity and first failing rule of every received CSV data line; rejects are quarantined."""
     out = run_dir(spark, "conform_csv_lines")
     checked = load.conform_csv_lines(read_table(spark, folder, "fact_csv_lines"))
-    checked.where(~F.col("valid")).write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.where(~F.col("valid")).write.parquet(f"{out}/quarantine")
     return checked
 
 
@@ -327,7 +327,7 @@ def _loaded_fact(spark: SparkSession, folder: str, job: str) -> tuple[DataFrame,
     out = run_dir(spark, job)
     fact = read_table(spark, folder, "fact_transactions")
     target = f"{out}/fact_transactions"
-    fact.write.mode("overwrite").parquet(target)
+    fact.write.parquet(target)
     report = load.bulk_load(
         spark,
         read_table(spark, folder, "fact_csv_lines"),

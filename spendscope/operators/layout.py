@@ -28,7 +28,7 @@ def write_by_month(fact: DataFrame, path: str, date: str = "trnx_date", tiebreak
     (
         keyed.repartitionByRange(_tasks(fact), *order)
         .sortWithinPartitions(*order)
-        .write.mode("overwrite")
+        .write
         .partitionBy("trnx_month")
         .parquet(path)
     )
@@ -41,7 +41,7 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int, sort: list[
     lookup on the key reads one bucket.
     """
     name = f"spendscope_{uuid.uuid4().hex[:16]}"
-    w = df.write.mode("overwrite").format("parquet").option("path", path).bucketBy(buckets, key)
+    w = df.write.format("parquet").option("path", path).bucketBy(buckets, key)
     if sort:
         w = w.sortBy(*sort)
     w.saveAsTable(name)
@@ -52,4 +52,4 @@ def write_clustered(df: DataFrame, path: str, cols: list[str], tiebreak: str | N
     """Range-cluster ``df`` on ``cols`` and sort within files, so each file covers a
     narrow range of ``cols`` and min/max statistics skip files on filters."""
     order = cols + ([tiebreak] if tiebreak else [])
-    df.repartitionByRange(_tasks(df), *order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(_tasks(df), *order).sortWithinPartitions(*order).write.parquet(path)

@@ -34,6 +34,6 @@ def insert_if_absent(
     """
     existing = spark.read.parquet(target).select(key) if path_exists(spark, target) else None
     new = batch if existing is None else batch.join(existing, key, "left_anti")
-    new.write.mode("overwrite").parquet(staging)
+    new.write.parquet(staging)
     spark.read.parquet(staging).write.mode("append").parquet(target)
     return spark.read.parquet(target)

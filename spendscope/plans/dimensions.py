@@ -9,8 +9,9 @@ digits, type by n % 2, product by n % 100 (40/25/22/13 percent), opened
 30 + n % 700 days before ``today``, still open.
 
 One DataFrame carries both rows with matching keys; the customers are written
-before the accounts that refer to them, and both writes overwrite, so a rerun
-replaces the tables instead of failing on existing keys.
+before the accounts that refer to them. Generation is a pure function of n,
+the seed and the date, so a rerun writes the same tables again into new
+folders instead of failing on existing keys.
 """
 
 from __future__ import annotations
@@ -70,6 +71,6 @@ def customer_account_rows(spark: SparkSession, n: int, seed: str = SEED, today:
 
 
 def write_dimensions(rows: DataFrame, customers_path: str, accounts_path: str) -> None:
-    """Write customers, then their accounts (parents first); both overwrite."""
-    rows.select(*CUSTOMERS.fieldNames()).write.mode("overwrite").parquet(customers_path)
-    rows.select(*ACCOUNTS.fieldNames()).write.mode("overwrite").parquet(accounts_path)
+    """Write customers, then their accounts (parents first), each to a new folder."""
+    rows.select(*CUSTOMERS.fieldNames()).write.parquet(customers_path)
+    rows.select(*ACCOUNTS.fieldNames()).write.parquet(accounts_path)

@@ -187,8 +187,9 @@ def populate_fact(
     then pass-2 rows in seq_n order. Before writing, the key and foreign-key
     checks run on the generated rows; rows failing a foreign key (an account or
     product unknown to the dimensions) are written to ``quarantine`` with the
-    check and left out. The write overwrites, so a rerun replaces the generated
-    content instead of adding to it. Returns the written rows.
+    check and left out. Generation is a pure function of the dimensions and
+    parameters, so a rerun writes the same table again into a new ``target``
+    instead of adding to an existing one. Returns the written rows.
     """
     from spendscope.operators.integrity import key_violations, orphan_values
     from spendscope.operators.layout import write_by_month
@@ -217,6 +218,6 @@ def populate_fact(
         .withColumn("check_name", F.coalesce("_check_a", "_check"))
         .drop("_check_a", "_check")
     )
-    flagged.where(F.col("check_name").isNotNull()).write.mode("overwrite").parquet(quarantine)
+    flagged.where(F.col("check_name").isNotNull()).write.parquet(quarantine)
     write_by_month(flagged.where(F.col("check_name").isNull()).select(*columns), target)
     return spark.read.parquet(target).select(*columns)

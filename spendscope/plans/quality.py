@@ -18,6 +18,7 @@ from spendscope.operators.integrity import (
 from spendscope.operators.joins import frequent_keys, split_hot_join
 from spendscope.operators.merge import first_per_key, insert_if_absent
 from spendscope.operators.ranking import number_rows
+from spendscope.session import write_once
 from spendscope.schema import (
     FOREIGN_KEYS,
     PRIMARY_KEYS,
@@ -108,7 +109,7 @@ def validate_star_schema(spark: SparkSession, tables: dict[str, DataFrame], quar
     Zero counts are reported too. Exact repeated rows count as often as they occur.
     """
     failing, checks = _failing_rows(tables)
-    failing.write.mode("overwrite").parquet(quarantine)
+    failing.write.parquet(quarantine)
     counts = spark.read.parquet(quarantine).groupBy("check_name", "table_name").agg(F.count(F.lit(1)).alias("_n"))
     all_checks = spark.createDataFrame(checks, "check_name string, table_name string")
     return all_checks.join(counts, ["check_name", "table_name"], "left").select(
@@ -143,14 +144,14 @@ def quarantine_bad_transactions(fact: DataFrame, accounts: DataFrame, products:
     of the quarantined rows."""
     labelled = quarantine_reasons(fact, accounts, products)
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
-    labelled.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out_path)
+    labelled.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(out_path)
     written = fact.sparkSession.read.parquet(out_path)
     return written.where(F.col("outcome") == "quarantined").select("id", "reason")
 
 
 def dedupe_transactions(fact: DataFrame, out_path: str) -> DataFrame:
     """Write one row per id (copies are identical) and return the written table."""
-    fact.dropDuplicates(["id"]).write.mode("overwrite").parquet(out_path)
+    fact.dropDuplicates(["id"]).write.parquet(out_path)
     return fact.sparkSession.read.parquet(out_path).select(*fact.columns)
 
 
@@ -186,7 +187,7 @@ def merge_products(
     codes already present keep their row.
     """
     if rejected is not None:
-        batch.where(F.col("product_code").isNull()).write.mode("overwrite").parquet(rejected)
+        write_once(batch.where(F.col("product_code").isNull()), rejected)
     picked = first_per_key(batch, "product_code", order) if order else batch.where(F.col("product_code").isNotNull())
     out = insert_if_absent(spark, target, product_columns(picked), "product_code", staging)
     return product_columns(out)

@@ -52,7 +52,7 @@ def materialize(df: DataFrame) -> DataFrame:
     rows a single time and keeps them columnar.
     """
     path = run_dir(df.sparkSession, "stage")
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -65,3 +65,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return False
         raise
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` committed (its success marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet to a new folder at ``path``, once.
+
+    For steps whose output is a pure function of their inputs: when a rerun
+    finds a committed write at ``path`` it keeps it. Nothing is ever removed;
+    an uncommitted folder left by a crash makes the write fail loudly instead.
+    """
+    if is_complete(df.sparkSession, path):
+        return
+    w = df.write
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)

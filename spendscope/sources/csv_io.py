@@ -33,7 +33,7 @@ CHUNK_ROWS = 275_039
 
 def write_csv(df: DataFrame, path: str, max_rows: int | None = None) -> None:
     """Write ``df`` as a directory of headed CSV files (at most ``max_rows`` data rows each)."""
-    w = df.write.mode("overwrite").options(**CSV_OPTIONS)
+    w = df.write.options(**CSV_OPTIONS)
     if max_rows is not None:
         w = w.option("maxRecordsPerFile", max_rows)
     w.csv(path)

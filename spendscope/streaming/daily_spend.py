@@ -6,9 +6,9 @@ category) and the de-duplication keeps the ids seen (copies of a row that
 arrive in different micro-batches count once). At large scale the session
 should use the RocksDB state store so that id state lives on disk.
 
-The sink rewrites the complete aggregate into one folder per micro-batch
-commit; a replayed micro-batch rewrites the same content, so restarts from the
-checkpoint never double count.
+The sink writes the complete aggregate into one new folder per micro-batch; a
+micro-batch replayed after a restart finds its folder committed and keeps it,
+so restarts from the checkpoint never double count.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendscope.functions.columns import is_approved, merchant_trim, spend_category
 from spendscope.schema import FACT, TOTAL
+from spendscope.session import write_once
 
 
 def daily_category_spend(stream: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def start_daily_category_spend(
     stream = spark.readStream.schema(FACT).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/epoch={epoch:012d}")
+        write_once(batch, f"{output}/epoch={epoch:012d}")
 
     return (
         daily_category_spend(stream)

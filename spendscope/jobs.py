@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from spendscope.plans import cashback, dimensions, generate, load, models, quality, reports, rfm, sketches
+from spendscope.plans import cashback, dimensions, generate, load, models, quality, reports, rfm, sketches, warehouse
 from spendscope.plans.spend import Spend, spend_category_labels
 from spendscope.plans.spend import trailing_spend as _trailing_spend
 from spendscope.operators import layout
@@ -275,6 +275,14 @@ def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reconcile_row_counts(_tables(spark, folder, ALL_TABLES))
 
 
+def create_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare the star as typed tables in a fresh namespace and append the given tables
+    to them by column name, parents first; per table, rows appended, held back and stored."""
+    out = run_dir(spark, "create_star_schema")
+    namespace = "spendscope_" + out.rsplit("-", 1)[-1]
+    return warehouse.load_star(spark, _tables(spark, folder, STAR), namespace, out)
+
+
 def _staged_products(spark: SparkSession, folder: str, out: str) -> str:
     target = f"{out}/dim_products"
     read_table(spark, folder, "dim_products").write.parquet(target)

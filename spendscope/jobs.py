@@ -16,7 +16,7 @@ from spendscope.plans import cashback, dimensions, generate, load, models, quali
 from spendscope.plans.spend import Spend, spend_category_labels
 from spendscope.plans.spend import trailing_spend as _trailing_spend
 from spendscope.operators import layout
-from spendscope.schema import ACCOUNTS, CUSTOMERS, DEFAULT_AS_OF, DEFAULT_RATE, FACT, SEED_PRODUCTS
+from spendscope.schema import ACCOUNTS, CUSTOMERS, DEFAULT_AS_OF, DEFAULT_RATE, FACT, SEED_PRODUCTS, TEXT_LENGTHS
 from spendscope.session import run_dir
 from spendscope.sources import csv_io
 from spendscope.sources.tables import Star, products_from_rows, read_table
@@ -383,6 +383,19 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return csv_io.read_csv(spark, f"{out}/customers_csv", CUSTOMERS)
 
 
+def reload_exported_fact(spark: SparkSession, folder: str, max_rows: int = csv_io.CHUNK_ROWS) -> DataFrame:
+    """Export the fact as headed CSV chunks, load them back into a typed fact table and
+    reconcile: row counts, rows held back, and whether the export read back exactly."""
+    out = run_dir(spark, "reload_exported_fact")
+    fact = read_table(spark, folder, "fact_transactions")
+    csv_io.write_csv(fact, f"{out}/fact_csv", max_rows=max_rows)
+    names = warehouse.create_star_tables(spark, "spendscope_" + out.rsplit("-", 1)[-1], f"{out}/warehouse")
+    target = names["fact_transactions"]
+    lengths = TEXT_LENGTHS["fact_transactions"]
+    staged = warehouse.append_by_name(spark, csv_io.read_csv(spark, f"{out}/fact_csv", FACT), target, lengths, f"{out}/staging")
+    return warehouse.reconcile_reload(fact, staged, spark.table(target))
+
+
 def layout_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact partitioned by month; rows per written partition."""
     out = run_dir(spark, "layout_by_month")

@@ -139,3 +139,58 @@ CREATE_STAR_SCHEMA_SQL = (
     + _load_star_sql()
     + "\n)"
 )
+
+
+def row_hash(columns: list[str]) -> F.Column:
+    """A 64-bit hash of ``columns`` that also tells which of them are null, as decimal(38,0)
+    so that a sum over any number of rows cannot overflow."""
+    nulls = F.concat_ws("", *[F.col(c).isNull().cast("int").cast("string") for c in columns])
+    return F.xxhash64(*[F.col(c) for c in columns], nulls).cast("decimal(38,0)")
+
+
+def reconcile_reload(source: DataFrame, staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row comparing a table with its reload through an export.
+
+    rows_source, rows_exported (rows read back from the export), rows_stored,
+    rows_held_back, and export_exact: the rows read back equal the source as a
+    multiset (same count and the same order-independent sum of row hashes).
+    Everything is one global aggregate with map-side partial sums; no rows move.
+    """
+    columns = source.columns
+    sides = (
+        source.select(F.lit("source").alias("side"), row_hash(columns).alias("h"), F.lit(None).cast("string").alias("outcome"))
+        .unionByName(staged.select(F.lit("exported").alias("side"), row_hash(columns).alias("h"), "outcome"))
+        .unionByName(stored.select(F.lit("stored").alias("side"), F.lit(0).cast("decimal(38,0)").alias("h"), F.lit(None).cast("string").alias("outcome")))
+    )
+
+    def checksum(side: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("side") == side, F.col("h"))), F.lit(0).cast("decimal(38,0)"))
+
+    totals = sides.agg(
+        F.count_if(F.col("side") == "source").alias("rows_source"),
+        F.count_if(F.col("side") == "exported").alias("rows_exported"),
+        F.count_if(F.col("side") == "stored").alias("rows_stored"),
+        F.count_if(F.col("outcome") == "held_back").alias("rows_held_back"),
+        checksum("source").alias("_source_sum"),
+        checksum("exported").alias("_exported_sum"),
+    )
+    exact = (F.col("rows_source") == F.col("rows_exported")) & (F.col("_source_sum") == F.col("_exported_sum"))
+    return totals.select(
+        *[F.col(c).cast("long").alias(c) for c in ("rows_source", "rows_exported", "rows_stored", "rows_held_back")],
+        exact.alias("export_exact"),
+    )
+
+
+# Reference SQL for the fact's reload: every row comes back, and rows with text
+# longer than declared are held back from the typed table.
+def _reload_fact_sql() -> str:
+    over = " OR ".join(f"coalesce(length({c}) > {n}, false)" for c, n in TEXT_LENGTHS["fact_transactions"].items())
+    return (
+        "SELECT CAST(count(*) AS BIGINT) AS rows_source, CAST(count(*) AS BIGINT) AS rows_exported, "
+        f"CAST(count(*) FILTER (WHERE NOT ({over})) AS BIGINT) AS rows_stored, "
+        f"CAST(count(*) FILTER (WHERE {over}) AS BIGINT) AS rows_held_back, true AS export_exact "
+        "FROM fact_transactions"
+    )
+
+
+RELOAD_EXPORTED_FACT_SQL = _reload_fact_sql()

@@ -5,6 +5,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same
 from spendscope import jobs
@@ -57,3 +58,28 @@ def test_append_matches_columns_by_name_and_holds_back_bad_rows(spark):
     assert stored[104].product_name is None
     held = sorted((r.product_name[:3] if r.product_name else None, r.reason) for r in staged.where("outcome = 'held_back'").collect())
     assert held == [("gol", "type:product_code"), ("ppp", "length:product_name")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reload_exported_fact_matches_sql(spark, data_dir, folder):
+    path = os.path.join(data_dir, folder)
+    assert_same(jobs.reload_exported_fact(spark, path), path, warehouse.RELOAD_EXPORTED_FACT_SQL)
+
+
+def test_reload_with_small_chunks_is_exact(spark, sf0001):
+    (r,) = jobs.reload_exported_fact(spark, sf0001, max_rows=97).collect()
+    assert r.export_exact and r.rows_source == r.rows_exported == r.rows_stored + r.rows_held_back
+
+
+def test_reconcile_detects_a_changed_or_moved_value(spark):
+    source = spark.createDataFrame([(1, "a", None), (2, None, "b")], "id long, x string, y string")
+    stored = source.limit(0)
+
+    def staged(rows):
+        return spark.createDataFrame(rows, "id long, x string, y string").withColumn("outcome", F.lit("append"))
+
+    same = warehouse.reconcile_reload(source, staged([(2, None, "b"), (1, "a", None)]), stored).first()
+    changed = warehouse.reconcile_reload(source, staged([(1, "a", None), (2, None, "c")]), stored).first()
+    moved = warehouse.reconcile_reload(source, staged([(1, None, "a"), (2, None, "b")]), stored).first()
+    empty = warehouse.reconcile_reload(source, staged([(1, "a", None), (2, "", "b")]), stored).first()
+    assert same.export_exact and not changed.export_exact and not moved.export_exact and not empty.export_exact

@@ -59,8 +59,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def file_summary(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Per written file: file_name, data_rows (parsed records) and header_ok.
 
-    Data rows come from the CSV reader grouped by source file; the header check
-    reads each file's first line (files are capped in size by the writer).
+    Data rows come from the CSV reader grouped by source file. The header check
+    streams each file's lines: a file's first line is the line with the smallest
+    ``monotonically_increasing_id`` in the split starting at byte 0 (lines of a
+    split are read in file order, within one task), picked with ``min_by``,
+    which aggregates partially before any shuffle. No file is held as one value.
     """
     rows = (
         read_csv(spark, path, schema)
@@ -70,12 +73,11 @@ def file_summary(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     )
     header = ",".join(f.name for f in schema.fields)
     first = (
-        spark.read.text(path, wholetext=True)
-        .where(F.col("_metadata.file_name").endswith(".csv"))
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            (F.substring_index(F.col("value"), "\n", 1) == F.lit(header)).alias("header_ok"),
-        )
+        spark.read.text(path)
+        .where(F.col("_metadata.file_name").endswith(".csv") & (F.col("_metadata.file_block_start") == 0))
+        .select(F.col("_metadata.file_name").alias("file_name"), "value", F.monotonically_increasing_id().alias("_pos"))
+        .groupBy("file_name")
+        .agg((F.min_by("value", "_pos") == F.lit(header)).alias("header_ok"))
     )
     return first.join(rows, "file_name", "left").select(
         "file_name", F.coalesce("data_rows", F.lit(0)).cast("long").alias("data_rows"), "header_ok"

@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendscope import jobs
 from spendscope.operators import layout
@@ -53,6 +54,31 @@ def test_split_ten_rows_cap_four(spark, tmp_path):
     assert sum(r.data_rows for r in summary) == 10
 
 
+def test_header_check_on_files_read_in_many_splits(spark, tmp_path):
+    df = spark.range(3000).select(F.col("id").cast("long").alias("id")).repartition(3)
+    csv_io.write_csv(df, str(tmp_path / "m"), max_rows=1200)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        summary = csv_io.file_summary(spark, str(tmp_path / "m"), df.schema).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert len(summary) == len({r.file_name for r in summary}) >= 3
+    assert all(r.header_ok for r in summary)
+    assert sum(r.data_rows for r in summary) == 3000
+
+
+def test_header_with_other_text_is_reported(spark, tmp_path):
+    folder = tmp_path / "q"
+    folder.mkdir()
+    (folder / "a.csv").write_text("id\n1\n2\n")
+    (folder / "b.csv").write_text('"id"\n3\n')  # same column name, quoted: not the header as written
+    summary = {r.file_name: r for r in csv_io.file_summary(spark, str(folder), T.StructType([T.StructField("id", T.LongType())])).collect()}
+    assert (summary["a.csv"].header_ok, summary["a.csv"].data_rows) == (True, 2)
+    assert (summary["b.csv"].header_ok, summary["b.csv"].data_rows) == (False, 1)
+
+
 def test_month_layout_prunes_partitions(spark, data_dir, tmp_path):
     path = os.path.join(data_dir, "odd")
     fact = read_table(spark, path, "fact_transactions")

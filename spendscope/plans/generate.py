@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.hashing import cents_between, hash32, uniform, uuid_from
-from spendscope.operators.ranking import number_rows
+from spendscope.operators.ranking import number_rows, prefix_totals
 from spendscope.schema import BALANCE, FACT_CORE, MERCHANT_DESCRIPTIONS, MONEY
 
 SEED = "spendscope"
@@ -105,6 +105,25 @@ def _rows(seed: str, now: str, pass_name: str, n: Column, day_offset: Column) ->
     ]
 
 
+def pass_one_counts(accounts: DataFrame, customers: DataFrame, lo: int = 5, hi: int = 15, seed: str = SEED) -> DataFrame:
+    """Owned accounts that get pass-1 rows, with ``_h`` (hash of the number) and ``_k``
+    = ``lo + _h % (hi - lo + 1)``, their row count. Accounts without a number get none."""
+    base = owned(accounts, customers).withColumn("_h", h(seed, F.col("account_number")))
+    return base.withColumn("_k", F.lit(lo) + F.pmod(F.col("_h"), F.lit(hi - lo + 1))).where(F.col("_k") >= 1)
+
+
+def expand_pass_one(counted: DataFrame, seed: str = SEED, now: str = NOW, extra: tuple[Column, ...] = ()) -> DataFrame:
+    """Rows n = 1.._k of every counted account, plus ``extra`` columns (which may use ``_n``)."""
+    expanded = counted.withColumn("_n", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_k").cast("long"))))
+    n = F.col("_n")
+    parity = h(seed, F.concat(F.col("account_number"), n.cast("string")))
+    day = F.when(F.pmod(parity, F.lit(2)) == 0, F.pmod(h(seed, n.cast("string")), F.lit(14))).otherwise(
+        F.lit(15) + F.pmod(h(seed, n.cast("string")), F.lit(15))
+    )
+    offset = F.lit(30) * F.pmod(F.col("_h"), F.lit(14)) + day
+    return expanded.select(*_rows(seed, now, "pass1", n, offset), *extra)
+
+
 def transactions_per_account(
     accounts: DataFrame, customers: DataFrame, lo: int = 5, hi: int = 15, seed: str = SEED, now: str = NOW
 ) -> DataFrame:
@@ -114,16 +133,7 @@ def transactions_per_account(
     row falls in days 0-13 when ``h(account_number || n)`` is even, else 15-29.
     Accounts without a number get no rows.
     """
-    base = owned(accounts, customers).withColumn("_h", h(seed, F.col("account_number")))
-    k = F.lit(lo) + F.pmod(F.col("_h"), F.lit(hi - lo + 1))
-    expanded = base.where(k >= 1).withColumn("_n", F.explode(F.sequence(F.lit(1).cast("long"), k.cast("long"))))
-    n = F.col("_n")
-    parity = h(seed, F.concat(F.col("account_number"), n.cast("string")))
-    day = F.when(F.pmod(parity, F.lit(2)) == 0, F.pmod(h(seed, n.cast("string")), F.lit(14))).otherwise(
-        F.lit(15) + F.pmod(h(seed, n.cast("string")), F.lit(15))
-    )
-    offset = F.lit(30) * F.pmod(F.col("_h"), F.lit(14)) + day
-    return expanded.select(*_rows(seed, now, "pass1", n, offset))
+    return expand_pass_one(pass_one_counts(accounts, customers, lo, hi, seed), seed, now)
 
 
 def transactions_fixed(
@@ -195,15 +205,18 @@ def populate_fact(
     from spendscope.operators.layout import write_by_month
     from spendscope.session import materialize
 
-    pass1 = number_rows(transactions_per_account(accounts, customers, seed=seed, now=now), ["account_id", "seq_n"], out="_rn")
-    pass1 = materialize(pass1)
-    p = pass1.count()
+    # Pass-1 ids in (account_id, seq_n) order without numbering the rows: every
+    # account's row count is known before expanding, so an account's first id
+    # follows the running total of the counts of the accounts before it (one row
+    # per account), and its rows take the next _k ids in seq_n order.
+    counted = pass_one_counts(accounts, customers, seed=seed)
+    placed = prefix_totals(counted, ["account_id", "account_number", "customer_id", "product_code"], F.col("_k"))
+    p = int(counted.agg(F.sum("_k")).first()[0] or 0)
+    pass1 = expand_pass_one(placed, seed, now, extra=((F.lit(start_id) + F.col("_before") + F.col("_n")).alias("id"),))
     pass2 = transactions_fixed(accounts, customers, rows, stride, seed, now)
     columns = [f.name for f in FACT_CORE.fields]
     generated = materialize(
-        pass1.withColumn("id", F.lit(start_id) + F.col("_rn"))
-        .select(*columns)
-        .unionByName(pass2.withColumn("id", F.lit(start_id + p) + F.col("seq_n")).select(*columns))
+        pass1.select(*columns).unionByName(pass2.withColumn("id", F.lit(start_id + p) + F.col("seq_n")).select(*columns))
     )
     if key_violations(generated, "fact_transactions", "id").limit(1).count():
         raise ValueError("generated ids are not unique and non-null")

@@ -145,6 +145,21 @@ def test_populate_ids_checks_and_rerun(spark, data_dir):
     assert sorted(again.collect()) == sorted(first.collect())
 
 
+@pytest.mark.parametrize("single_task_rows", [10, 200_000])
+def test_populate_ids_follow_account_and_sequence_order(spark, data_dir, monkeypatch, single_task_rows):
+    from spendscope.operators import ranking
+
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", single_task_rows)
+    path = os.path.join(data_dir, "sf0.001")
+    star = Star.read(spark, path)
+    pass1 = generate.transactions_per_account(star.accounts, star.customers).select("account_id", "seq_n", "trnx_id").collect()
+    expected = {r.trnx_id: i for i, r in enumerate(sorted(pass1, key=lambda r: (r.account_id, r.seq_n)), start=1)}
+    fixed = generate.transactions_fixed(star.accounts, star.customers, rows=700).select("seq_n", "trnx_id").collect()
+    expected.update({r.trnx_id: len(pass1) + r.seq_n for r in fixed})
+    written = jobs.populate_fact_transactions(spark, path, rows=700).select("trnx_id", "id").collect()
+    assert written and all(expected[r.trnx_id] == r.id for r in written)
+
+
 @pytest.mark.parametrize("single_task_rows", [1_000, 200_000])
 def test_row_numbers_exact_over_many_ranges(spark, monkeypatch, single_task_rows):
     from spendscope.operators import ranking

@@ -477,6 +477,14 @@ def rfm_kmeans_clusters(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
     return out.drop("features")
 
 
+def rfm_kmeans_profile(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, k: int = 4) -> DataFrame:
+    """Per k-means cluster: size, mean recency, frequency and monetary value, and its
+    high-value customers by score segment, to set the clusters beside the segments."""
+    portfolio = _portfolio(spark, folder, as_of)
+    assigned, _ = models.rfm_kmeans(portfolio, k=k)
+    return models.cluster_profile(assigned, portfolio.segments)
+
+
 def baseline_spend_forecast(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Next-12-month eligible spend of heavy customers without the offer, and its cashback."""
     return models.baseline_spend_forecast(_portfolio(spark, folder, as_of))

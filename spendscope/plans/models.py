@@ -41,6 +41,26 @@ def rfm_kmeans(portfolio: Portfolio, k: int = 4, seed: int = 7, max_iter: int =
     return out, [list(c) for c in model.stages[-1].clusterCenters()]
 
 
+def cluster_profile(assigned: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per cluster: customers, mean recency, frequency and monetary value in their own
+    units, and how many of the cluster's customers the score segments call high value.
+
+    ``assigned`` has customer_id, cluster, recency_days, frequency, monetary;
+    ``segments`` has customer_id, segment. One aggregate with k groups, combined
+    map-side, so a cluster holding most customers costs no more than a small one.
+    """
+    labelled = assigned.join(segments.select("customer_id", "segment"), "customer_id", "left")
+    high = F.col("segment") == F.lit("high")
+    return labelled.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.round(F.avg(F.col("recency_days").cast("double")), 2).alias("mean_recency_days"),
+        F.round(F.avg(F.col("frequency").cast("double")), 2).alias("mean_frequency"),
+        F.avg("monetary").cast(TOTAL).alias("mean_monetary"),
+        F.count_if(high).alias("high_value_customers"),
+        F.round(F.count_if(high) / F.count(F.lit(1)), 4).alias("high_value_share"),
+    )
+
+
 def baseline_spend_forecast(portfolio: Portfolio, rate=DEFAULT_RATE) -> DataFrame:
     """Each heavy customer's eligible spend over the next 12 months without the offer.
 

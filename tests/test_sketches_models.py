@@ -127,3 +127,28 @@ def test_forecast_matches_least_squares(spark, data_dir):
         want = sum(max(0.0, a + b * t) for t in range(13, 25))
         assert abs(float(out[cid].forecast_spend) - want) < 0.02
         assert abs(out[cid].monthly_trend - b) < 1e-5
+
+
+def test_cluster_profile_matches_brute_force(spark):
+    from decimal import Decimal
+
+    # Made-up customers: two clusters, one customer without a segment row.
+    assigned = spark.createDataFrame(
+        [("a", 0, 10, 3, Decimal("100.00")), ("b", 0, 20, 5, Decimal("300.01")), ("c", 1, 200, 1, Decimal("5.00")),
+         ("d", 1, 100, 2, Decimal("7.50")), ("e", 1, 300, 1, None)],
+        "customer_id string, cluster int, recency_days int, frequency long, monetary decimal(18,2)",
+    )
+    segments = spark.createDataFrame([("a", "high"), ("b", "high"), ("c", "low"), ("d", "high")], "customer_id string, segment string")
+    got = {r.cluster: r for r in models.cluster_profile(assigned, segments).collect()}
+    assert (got[0].customers, got[0].mean_recency_days, got[0].mean_frequency, str(got[0].mean_monetary)) == (2, 15.0, 4.0, "200.01")
+    assert (got[0].high_value_customers, got[0].high_value_share) == (2, 1.0)
+    assert (got[1].customers, got[1].mean_recency_days, str(got[1].mean_monetary)) == (3, 200.0, "6.25")
+    assert (got[1].high_value_customers, got[1].high_value_share) == (1, 0.3333)
+
+
+def test_kmeans_profile_covers_every_scored_customer(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.01")
+    profile = jobs.rfm_kmeans_profile(spark, path).collect()
+    scored = jobs.rfm_metrics(spark, path).count()
+    assert sum(r.customers for r in profile) == scored
+    assert len(profile) <= 4 and all(0 <= r.high_value_share <= 1 for r in profile)

@@ -57,14 +57,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` can be listed (a file or a non-empty folder)."""
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
-        return True
-    except Exception as err:  # AnalysisException for a missing path
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
-        raise
+    """True when ``path`` (a file or folder) exists: one metadata call to its file
+    system, so a folder holding a large table is not listed."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

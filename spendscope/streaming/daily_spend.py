@@ -3,8 +3,11 @@
 Rows of old dates may arrive in any later micro-batch and are never dropped, so
 no watermark bounds the state: the aggregate keeps one row per (day,
 category) and the de-duplication keeps the ids seen (copies of a row that
-arrive in different micro-batches count once). At large scale the session
-should use the RocksDB state store so that id state lives on disk.
+arrive in different micro-batches count once). The ids seen grow with the
+data, so unless the session names a state store provider the stream uses
+RocksDB, which keeps state on local disk and in the checkpoint rather than on
+the executor heap. Spark records the provider in the checkpoint, so a restart
+keeps the one the query started with.
 
 The sink writes the complete aggregate into one new folder per micro-batch; a
 micro-batch replayed after a restart finds its folder committed and keeps it,
@@ -34,10 +37,21 @@ def daily_category_spend(stream: DataFrame) -> DataFrame:
     )
 
 
+PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Choose the RocksDB state store where the session has not chosen a provider."""
+    if spark.conf.get(PROVIDER_KEY, None) is None:
+        spark.conf.set(PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def start_daily_category_spend(
     spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Start the stream over Parquet files arriving in ``source``; results land in ``output``."""
+    use_disk_state(spark)
     stream = spark.readStream.schema(FACT).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def publish(batch: DataFrame, epoch: int) -> None:

@@ -30,6 +30,7 @@ def test_daily_spend_stream(spark, data_dir, tmp_path):
     source, output, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
     fact.limit(0).write.parquet(f"{source}/arrival=init")
     feed(parts, source, lambda: daily_spend.start_daily_category_spend(spark, source, output, ck), stop_after=4)
+    assert spark.conf.get(daily_spend.PROVIDER_KEY) == daily_spend.ROCKSDB_PROVIDER
     assert_same(daily_spend.latest_result(spark, output), path, daily_spend.DAILY_CATEGORY_SPEND_SQL)
 
 

@@ -16,6 +16,7 @@ from spendscope.plans import cashback, dimensions, generate, load, models, quali
 from spendscope.plans.spend import Spend, spend_category_labels
 from spendscope.plans.spend import trailing_spend as _trailing_spend
 from spendscope.operators import layout
+from spendscope.operators.joins import frequent_keys
 from spendscope.schema import ACCOUNTS, CUSTOMERS, DEFAULT_AS_OF, DEFAULT_RATE, FACT, SEED_PRODUCTS, TEXT_LENGTHS
 from spendscope.session import run_dir
 from spendscope.sources import csv_io
@@ -406,13 +407,17 @@ def layout_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def layout_bucketed(spark: SparkSession, folder: str, buckets: int = 64) -> DataFrame:
     """Bucket fact and accounts by account; count distinct ids per account through a
-    join that moves no data."""
+    join that moves no data, with the most frequent accounts counted on all tasks."""
     out = run_dir(spark, "layout_bucketed")
     fact_t = layout.write_bucketed(
         read_table(spark, folder, "fact_transactions"), f"{out}/fact", "account_id", buckets, ["account_id", "trnx_date"]
     )
     acct_t = layout.write_bucketed(read_table(spark, folder, "dim_accounts"), f"{out}/accounts", "account_id", buckets)
-    return reports.transactions_per_account(spark.table(fact_t), spark.table(acct_t))
+    fact = spark.table(fact_t)
+    # The most frequent accounts (at most HOT_KEY_LIMIT ids, from a one-column count) are
+    # counted outside the bucketed join so that no bucket task carries a hot account.
+    hot = [r.account_id for r in frequent_keys(fact.select("account_id"), "account_id").collect()]
+    return reports.transactions_per_account(fact, spark.table(acct_t), hot=hot, spread=spark.read.parquet(f"{out}/fact"))
 
 
 def layout_clustered(spark: SparkSession, folder: str) -> DataFrame:

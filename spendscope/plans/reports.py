@@ -857,14 +857,52 @@ SELECT * FROM j WHERE issue IS NOT NULL
 """
 
 
-def transactions_per_account(fact: DataFrame, accounts: DataFrame) -> DataFrame:
+def transactions_per_account(
+    fact: DataFrame, accounts: DataFrame, hot: list[str] | None = None, spread: DataFrame | None = None
+) -> DataFrame:
     """Per account: owner and number of distinct fact ids (0 when none).
 
     Meant for a fact and accounts bucketed alike on account_id: the sort-merge
     join (hinted, so a small side is not broadcast instead) and the per-account
-    count then run inside each bucket without an exchange.
+    count then run inside each bucket without an exchange. A bucket is read by
+    one task, so an account holding a large share of the rows would make its
+    bucket's task that large: the accounts in ``hot`` (a short list, such as the
+    most frequent keys) are left out of the bucketed join and counted from
+    ``spread``, a plain read of the same fact files that Spark splits over all
+    tasks (see ``spread_account_counts``).
     """
-    joined = accounts.select("account_id", "customer_id").join(
-        fact.select("account_id", "id").hint("shuffle_merge"), "account_id", "left"
-    )
+    if not hot:
+        return bucketed_account_counts(fact, accounts, [])
+    return bucketed_account_counts(fact, accounts, hot).unionByName(spread_account_counts(spread, accounts, hot))
+
+
+def bucketed_account_counts(fact: DataFrame, accounts: DataFrame, exclude: list[str]) -> DataFrame:
+    """Per account not in ``exclude``: owner and distinct fact ids, through the bucketed join.
+
+    Filters keep the bucketing, so this part moves no data; with the fact
+    sorted by account within buckets, Parquet statistics skip the row groups
+    that hold only excluded accounts.
+    """
+    acc = accounts.select("account_id", "customer_id")
+    rows = fact.select("account_id", "id")
+    if exclude:
+        acc = acc.where(F.col("account_id").isNull() | ~F.col("account_id").isin(*exclude))
+        rows = rows.where(~F.col("account_id").isin(*exclude))
+    joined = acc.join(rows.hint("shuffle_merge"), "account_id", "left")
     return joined.groupBy("account_id", "customer_id").agg(F.countDistinct("id").alias("transactions"))
+
+
+def spread_account_counts(fact: DataFrame, accounts: DataFrame, hot: list[str]) -> DataFrame:
+    """Per account in ``hot``: owner and distinct fact ids, with the work spread over all tasks.
+
+    Distinct (account, id) pairs are combined map-side and shuffled on both
+    columns, so one account's ids land on every task; only one count per hot
+    account (at most ``len(hot)`` rows) is then joined to the account rows.
+    """
+    ids = fact.where(F.col("account_id").isin(*hot) & F.col("id").isNotNull()).select("account_id", "id").distinct()
+    counts = ids.groupBy("account_id").agg(F.count(F.lit(1)).alias("_n"))
+    acc = accounts.where(F.col("account_id").isin(*hot)).select("account_id", "customer_id").distinct()
+    # One row per hot account: broadcasting the counts is bounded by the hot list.
+    return acc.join(F.broadcast(counts), "account_id", "left").select(
+        "account_id", "customer_id", F.coalesce("_n", F.lit(0)).cast("long").alias("transactions")
+    )
\ No newline at end of file

@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 from spendscope import jobs
 from spendscope.operators import layout
+from spendscope.operators.joins import frequent_keys
+from spendscope.plans import reports
 from spendscope.schema import FACT
 from spendscope.sources import csv_io
 from spendscope.sources.tables import read_table
@@ -98,21 +100,47 @@ def test_month_layout_counts(spark, data_dir):
     assert counts.agg(F.sum("row_count")).first()[0] == read_table(spark, path, "fact_transactions").count()
 
 
-def test_bucketed_join_moves_no_data(spark, data_dir):
+def _distinct_ids_per_account(fact):
+    return {r.account_id: r.n for r in fact.groupBy("account_id").agg(F.countDistinct("id").alias("n")).collect()}
+
+
+def test_bucketed_join_moves_no_data(spark, data_dir, tmp_path):
     path = os.path.join(data_dir, "odd")
-    out = jobs.layout_bucketed(spark, path, buckets=8)
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
-    got = {r.account_id: r.transactions for r in out.collect()}
     fact = read_table(spark, path, "fact_transactions")
-    want = {
-        r.account_id: r.n
-        for r in fact.groupBy("account_id").agg(F.countDistinct("id").alias("n")).collect()
-    }
     accounts = [r.account_id for r in read_table(spark, path, "dim_accounts").collect()]
+    want = _distinct_ids_per_account(fact)
+    got = {r.account_id: r.transactions for r in jobs.layout_bucketed(spark, path, buckets=8).collect()}
     assert len(got) == len(accounts)
     assert all(got[a] == want.get(a, 0) for a in accounts)
 
+    fact_t = layout.write_bucketed(fact, str(tmp_path / "fact"), "account_id", 8, ["account_id", "trnx_date"])
+    acct_t = layout.write_bucketed(read_table(spark, path, "dim_accounts"), str(tmp_path / "acct"), "account_id", 8)
+    hot = [a for a in accounts if a is not None][:3]
+    joined = reports.bucketed_account_counts(spark.table(fact_t), spark.table(acct_t), hot)
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    part = {r.account_id: r.transactions for r in joined.collect()}
+    assert set(part) == {a for a in accounts if a not in hot}
+    assert all(part[a] == want.get(a, 0) for a in part)
+
+
+def test_hot_account_is_counted_on_all_tasks(spark, tmp_path):
+    # Made-up accounts: "hot" holds 1,200 of 3,000 rows (a third and more), with every id sent twice.
+    rows = [("hot", i) for i in range(1200)] * 2 + [(f"a{i % 40:02d}", 10_000 + i) for i in range(1800)]
+    fact = spark.createDataFrame(rows, "account_id string, id long")
+    accounts = spark.createDataFrame([("hot", "c0")] + [(f"a{i:02d}", f"c{i}") for i in range(40)] + [("idle", "c9")], "account_id string, customer_id string")
+    fact_t = layout.write_bucketed(fact, str(tmp_path / "fact"), "account_id", 4, ["account_id"])
+    acct_t = layout.write_bucketed(accounts, str(tmp_path / "acct"), "account_id", 4)
+    spread = spark.read.parquet(str(tmp_path / "fact"))
+    hot = [r.account_id for r in frequent_keys(spark.table(fact_t).select("account_id"), "account_id", limit=1).collect()]
+    assert hot == ["hot"]
+    out = reports.transactions_per_account(spark.table(fact_t), spark.table(acct_t), hot=hot, spread=spread)
+    got = {r.account_id: r.transactions for r in out.collect()}
+    assert got["hot"] == 1200 and got["idle"] == 0 and len(got) == 42
+    assert all(got[f"a{i:02d}"] == 45 for i in range(40))
+    hot_part = reports.spread_account_counts(spread, spark.table(acct_t), hot)
+    plan = hot_part._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(account_id" in plan and ", id" in plan
+
 
 def test_clustered_layout_keeps_rows(spark, data_dir):
     path = os.path.join(data_dir, "odd")

@@ -26,8 +26,15 @@ from spendscope.session import materialize
 SINGLE_TASK_ROWS = 200_000
 
 
-def _fits_one_task(df: DataFrame) -> bool:
-    return df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS
+def _staged_size(df: DataFrame) -> tuple[DataFrame, bool]:
+    """``df`` written once to the shared folder, and whether it fits one task.
+
+    Counting an unstaged input would run all of its upstream work (scans,
+    joins, aggregates over the fact) for the check alone and again for the
+    ranking; the staged copy is computed once and counted from Parquet footers.
+    """
+    staged = materialize(df)
+    return staged, staged.count() <= SINGLE_TASK_ROWS
 
 
 def _ranges(df: DataFrame) -> int:
@@ -48,7 +55,9 @@ def prefix_totals(
     """
     order_cols = [_as_order(c) for c in order]
     w_col = weight.cast("decimal(38,2)") if _is_decimal(table, weight) else weight.cast("long")
-    if small if small is not None else _fits_one_task(table):
+    if small is None:
+        table, small = _staged_size(table)
+    if small:
         earlier_all = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
         return (
             table.withColumn("_w", w_col)
@@ -114,9 +123,15 @@ def rank_values(
     ``distinct_values`` may pass an exact count of distinct values the caller
     already has, which chooses the path without another job.
     """
+    if distinct_values is None:
+        # Read twice below (histogram and join back): computed once.
+        df = materialize(df)
     hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
     key = F.col(value).desc() if descending else F.col(value).asc()
-    small = _fits_one_task(hist) if distinct_values is None else distinct_values <= SINGLE_TASK_ROWS
+    if distinct_values is None:
+        hist, small = _staged_size(hist)
+    else:
+        small = distinct_values <= SINGLE_TASK_ROWS
     ranks = prefix_totals(hist, [key], F.col("_cnt"), small=small).select(
         value, (F.col("_before") + 1).cast("long").alias(rank), F.col("_total").cast("long").alias(total), "_cnt"
     )

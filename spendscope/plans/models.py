@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spendscope.functions.columns import cents
 from spendscope.plans.cashback import Portfolio, _rate
 from spendscope.schema import DEFAULT_RATE, ELIGIBLE_CATEGORIES, TOTAL
+from spendscope.session import materialize
 
 
 def rfm_kmeans(portfolio: Portfolio, k: int = 4, seed: int = 7, max_iter: int = 40) -> tuple[DataFrame, list]:
@@ -20,12 +21,15 @@ def rfm_kmeans(portfolio: Portfolio, k: int = 4, seed: int = 7, max_iter: int =
     space). Training is MLlib's distributed k-means; only the k centres reach
     the driver.
     """
-    m = portfolio.metrics.select(
-        "customer_id",
-        "recency_days",
-        "frequency",
-        "monetary",
-        F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("_log_monetary"),
+    # Read by the scaler fit, the k-means fit and the transform: computed once.
+    m = materialize(
+        portfolio.metrics.select(
+            "customer_id",
+            "recency_days",
+            "frequency",
+            "monetary",
+            F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("_log_monetary"),
+        )
     )
     pipeline = Pipeline(
         stages=[

@@ -13,7 +13,7 @@ from spendscope.streaming import csv_load, daily_spend
 def feed(parts, source, start, stop_after):
     query = start()
     for i, part in enumerate(parts):
-        part.write.mode("overwrite").parquet(f"{source}/arrival={i:04d}")
+        part.write.parquet(f"{source}/arrival={i:04d}")
         query.processAllAvailable()
         if i == stop_after:
             query.stop()

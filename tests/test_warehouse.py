@@ -14,7 +14,7 @@ from spendscope.schema import PRODUCTS
 from spendscope.session import run_dir
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_create_star_schema_matches_sql(spark, data_dir, folder):
     path = os.path.join(data_dir, folder)
     assert_same(jobs.create_star_schema(spark, path), path, warehouse.CREATE_STAR_SCHEMA_SQL)
@@ -60,7 +60,7 @@ def test_append_matches_columns_by_name_and_holds_back_bad_rows(spark):
     assert held == [("gol", "type:product_code"), ("ppp", "length:product_name")]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_reload_exported_fact_matches_sql(spark, data_dir, folder):
     path = os.path.join(data_dir, folder)
     assert_same(jobs.reload_exported_fact(spark, path), path, warehouse.RELOAD_EXPORTED_FACT_SQL)

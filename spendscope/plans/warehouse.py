@@ -67,13 +67,16 @@ def conform_by_name(batch: DataFrame, declared: T.StructType, lengths: dict[str,
         for f in declared.fields
         if f.name in present
     ]
-    converted = batch.select(*[cast[f.name].alias(f.name) for f in declared.fields], F.coalesce(*rules, F.lit(None).cast("string")).alias("_type"))
+    type_reason = F.coalesce(*rules, F.lit(None).cast("string")).alias("_type")
+    converted = batch.select(*[cast[f.name].alias(f.name) for f in declared.fields], type_reason)
     long_rules = [F.when(p, F.lit(f"length:{c}")) for c, p in too_long(converted, lengths).items()]
     reason = F.coalesce("_type", *long_rules, F.lit(None).cast("string"))
     return converted.withColumn("reason", reason).drop("_type")
 
 
-def append_by_name(spark: SparkSession, batch: DataFrame, table: str, lengths: dict[str, int], staging: str) -> DataFrame:
+def append_by_name(
+    spark: SparkSession, batch: DataFrame, table: str, lengths: dict[str, int], staging: str
+) -> DataFrame:
     """Append ``batch`` to catalog ``table`` by column name; return the staged rows with ``outcome``.
 
     ``outcome`` is ``append`` or ``held_back``; held-back rows keep their ``reason``.
@@ -83,7 +86,9 @@ def append_by_name(spark: SparkSession, batch: DataFrame, table: str, lengths: d
     outcome = F.when(F.col("reason").isNull(), "append").otherwise("held_back")
     write_once(checked.withColumn("outcome", outcome), staging, partition_by=["outcome"])
     staged = spark.read.parquet(staging)
-    passing = staged.where(F.col("outcome") == "append").select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])
+    passing = staged.where(F.col("outcome") == "append").select(
+        *[F.col(f.name).cast(f.dataType) for f in declared.fields]
+    )
     passing.write.insertInto(table)
     return staged
 
@@ -97,9 +102,11 @@ def load_star(spark: SparkSession, tables: dict[str, DataFrame], namespace: str,
     names = create_star_tables(spark, namespace, location)
     parts = []
     for table in STAR_TABLES:
-        staged = append_by_name(spark, tables[table], names[table], TEXT_LENGTHS.get(table, {}), f"{location}/_staging/{table}")
-        parts.append(staged.select(F.lit(table).alias("table_name"), "outcome"))
-        parts.append(spark.table(names[table]).select(F.lit(table).alias("table_name"), F.lit("stored").alias("outcome")))
+        lengths = TEXT_LENGTHS.get(table, {})
+        staged = append_by_name(spark, tables[table], names[table], lengths, f"{location}/_staging/{table}")
+        label = F.lit(table).alias("table_name")
+        parts.append(staged.select(label, "outcome"))
+        parts.append(spark.table(names[table]).select(label, F.lit("stored").alias("outcome")))
     declared = spark.createDataFrame(
         [(t, table_ddl(spark.table(names[t]).schema), len(spark.table(names[t]).columns)) for t in STAR_TABLES],
         "table_name string, declared_columns string, column_count int",
@@ -157,10 +164,11 @@ def reconcile_reload(source: DataFrame, staged: DataFrame, stored: DataFrame) ->
     Everything is one global aggregate with map-side partial sums; no rows move.
     """
     columns = source.columns
+    no_outcome = F.lit(None).cast("string").alias("outcome")
     sides = (
-        source.select(F.lit("source").alias("side"), row_hash(columns).alias("h"), F.lit(None).cast("string").alias("outcome"))
+        source.select(F.lit("source").alias("side"), row_hash(columns).alias("h"), no_outcome)
         .unionByName(staged.select(F.lit("exported").alias("side"), row_hash(columns).alias("h"), "outcome"))
-        .unionByName(stored.select(F.lit("stored").alias("side"), F.lit(0).cast("decimal(38,0)").alias("h"), F.lit(None).cast("string").alias("outcome")))
+        .unionByName(stored.select(F.lit("stored").alias("side"), F.lit(0).cast("decimal(38,0)").alias("h"), no_outcome))
     )
 
     def checksum(side: str) -> F.Column:

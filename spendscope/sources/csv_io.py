@@ -45,10 +45,16 @@ READ_NULL_MARKER = "\u0000"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV directory with a declared schema; malformed input fails the read."""
+    """Read a headed CSV directory with a declared schema; malformed input fails the read.
+
+    Quoted values may hold line breaks, so records are parsed across lines
+    (``multiLine``): each file is read by one task, which the writer keeps
+    bounded (one file per write task, optionally capped in rows).
+    """
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
+        .option("multiLine", "true")
         .option("nullValue", READ_NULL_MARKER)
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")

@@ -31,8 +31,8 @@ def test_customer_csv_round_trip(spark, data_dir):
 
 
 def test_tricky_text_survives_csv(spark, tmp_path):
-    # Made-up rows for the test: leading zeros, quotes and commas, padding, empty text, null.
-    rows = [("01001", 'a"b,c'), ("  padded ", ""), (None, "x"), ("ünïcode", "  ")]
+    # Made-up rows for the test: leading zeros, quotes and commas, padding, empty text, null, line breaks.
+    rows = [("01001", 'a"b,c'), ("  padded ", ""), (None, "x"), ("ünïcode", "  "), ("two\nlines", "cr\r\nlf")]
     df = spark.createDataFrame(rows, "zip string, text string")
     csv_io.write_csv(df, str(tmp_path / "t"))
     back = csv_io.read_csv(spark, str(tmp_path / "t"), df.schema)

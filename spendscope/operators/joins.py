@@ -4,7 +4,9 @@ A sort-merge join sends every row of a key to one task, so an account holding a
 third of all transactions would make one task do a third of the work. The
 salted join below finds the most frequent keys (a bounded top-k from a
 map-side-combined count), spreads the rows of those keys over ``salts``
-sub-keys, and copies each of their few dimension rows once per sub-key. All
+sub-keys (by a hash of the row and its input partition, so that even exact
+copies of one row spread), and copies each of their few dimension rows once
+per sub-key. All
 other keys keep sub-key 0. One pass over the large side, one shuffle join;
 only ``limit`` x ``salts`` dimension rows are added.
 """
@@ -57,7 +59,9 @@ def split_hot_join(
     hot_keys = (hot if hot is not None else frequent_keys(big.select(key), key, limit)).limit(limit)
     # At most `limit` rows: broadcasting them is bounded.
     flags = F.broadcast(hot_keys.select(key, F.lit(True).alias("_hot")))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(n))
+    # The row's input partition joins its content in the hash, so exact copies of
+    # one row spread as well; both are the same when a lost task is recomputed.
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns], F.spark_partition_id()), F.lit(n))
     salted_big = (
         big.join(flags, key, "left")
         .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("long"))

@@ -17,3 +17,23 @@ def test_salted_join_equals_plain_join(spark):
         got = sorted(split_hot_join(big, small, "k", how=how, salts=7).select("id", "k", "v").collect())
         want = sorted(big.join(small, "k", how).select("id", "k", "v").collect())
         assert got == want
+
+
+def test_copies_of_a_hot_row_are_spread(spark):
+    # Made-up rows for the test: one row copied 2,400 times over eight input partitions
+    # (four fifths of all rows), plus other rows.
+    big = spark.createDataFrame([(7, "same")] * 2400 + [(k % 50, f"r{k}") for k in range(600)], "k long, t string").repartition(8)
+    small = spark.createDataFrame([(k, f"v{k}") for k in range(50)], "k long, v string")
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        joined = split_hot_join(big, small, "k", hot=spark.createDataFrame([(7,)], "k long"), salts=8)
+        tasks = joined.where("t = 'same'").select(F.spark_partition_id().alias("p")).distinct().count()
+        got = sorted(joined.select("k", "t", "v").collect())
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert got == sorted(big.join(small, "k").select("k", "t", "v").collect())
+    assert tasks > 1

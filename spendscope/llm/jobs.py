@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import packing, quality_rules, sharding, token_counts, url_filter
+from spendscope.llm import packing, quality_rules, recompression, sharding, token_counts, url_filter
 
 #: Rules for web pages: the longest one that fits decides.
 URL_RULES = [
@@ -61,3 +61,8 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document, with classifiers trained on the labelled ones."""
     return quality_rules.apply_quality_rules(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has."""
+    return recompression.remove_repeats(table(spark, folder, "documents"), 50).drop("text")

@@ -38,20 +38,8 @@ ROUNDS = 3
 
 NOTHING = np.uint64(2**64 - 1)
 
-
-def _wider(lo: np.ndarray, hi: np.ndarray, sure: np.ndarray, doc: np.ndarray, left: np.ndarray, right: np.ndarray):
-    """Let symbols depend on their left and right neighbours where told; no neighbour, no certainty."""
-    new_lo, new_hi, new_sure = lo.copy(), hi.copy(), sure.copy()
-    before = np.concatenate([[False], doc[1:] == doc[:-1]])
-    after = np.concatenate([doc[1:] == doc[:-1], [False]])
-    i = np.flatnonzero(left & before)
-    new_lo[i] = lo[i - 1]
-    new_sure[i] &= sure[i - 1]
-    i = np.flatnonzero(right & after)
-    new_hi[i] = hi[i + 1]
-    new_sure[i] &= sure[i + 1]
-    new_sure &= ~(left & ~before) & ~(right & ~after)
-    return new_lo, new_hi, new_sure
+#: The whole binary logarithm of every number of symbols that a window can hold; -1 for none.
+POWERS = np.array([n.bit_length() - 1 for n in range(4097)], np.int8)
 
 
 def levels(name: np.ndarray, doc: np.ndarray, rounds: int = ROUNDS) -> list[tuple[np.ndarray, ...]]:
@@ -60,37 +48,58 @@ def levels(name: np.ndarray, doc: np.ndarray, rounds: int = ROUNDS) -> list[tupl
     The words from ``lo`` to ``hi`` determine the symbol: it appears in every text that holds them.
     Symbols that also depend on where a text begins or ends have the name ``NOTHING``.
     """
-    lo, hi, sure = np.arange(len(name)), np.arange(1, len(name) + 1), np.ones(len(name), bool)
+    lo = np.arange(len(name), dtype=np.int32)
+    hi, sure = lo + 1, np.ones(len(name), bool)
     out = [(name, lo, hi)]
     for _ in range(rounds):
         if len(name) < 2:
             break
-        every = np.ones(len(name), bool)
-        lo, hi, sure = _wider(lo, hi, sure, doc, every, every)
-        first = np.concatenate([[True], (name[1:] != name[:-1]) | (doc[1:] != doc[:-1])])
-        at = np.flatnonzero(first)
-        length = np.diff(at, append=len(name))
-        last = at + length - 1
-        run = length > 1
-        sure = np.logical_and.reduceat(sure, at)
-        name, doc, lo, hi = name[at], doc[at], lo[at], hi[last]
-        name = np.where(run, mix(name ^ mix(length.astype(np.uint64))), name)
-
-        right = (mix(name) >> np.uint64(63)).astype(bool)
-        pair = np.flatnonzero(~right[:-1] & right[1:] & (doc[1:] == doc[:-1]))
-        alone = np.ones(len(name), bool)
-        alone[pair] = alone[pair + 1] = False
-        wide = _wider(lo, hi, sure, doc, alone & right, alone & ~right)
-        name, (lo, hi, sure), hi_own, sure_own = name.copy(), wide, hi, sure
-        hi[pair], sure[pair] = hi_own[pair + 1], sure_own[pair] & sure_own[pair + 1]
-        name[pair] = mix(name[pair] * np.uint64(3) + mix(name[pair + 1]))
+        # Runs: whether a symbol is alone or part of one depends on both neighbours.
+        same = doc[1:] == doc[:-1]
+        equal = same & (name[1:] == name[:-1])
+        lo, hi, sure = _wider(lo, hi, sure, same, same, same)
+        sure[0] = sure[-1] = False
+        sure[1:] &= same
+        sure[:-1] &= same
+        if equal.any():
+            at = np.flatnonzero(np.concatenate([[True], ~equal]))
+            length = np.diff(at, append=len(name))
+            sure = np.logical_and.reduceat(sure, at)
+            name, doc, lo, hi = name[at], doc[at], lo[at], hi[at + length - 1]
+            many = np.flatnonzero(length > 1)
+            name[many] = mix(name[many] ^ mix(length[many].astype(np.uint64)))
+            same = doc[1:] == doc[:-1]
+
+        # Pairs: a left and a right symbol join; one that stays alone depends on the neighbour it didn't find.
+        right = (name * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(63)).astype(bool)
+        joins = same & right[1:] & ~right[:-1]
+        pair = np.flatnonzero(joins)
+        alone = same & ~joins
+        ends = hi[pair + 1], sure[pair] & sure[pair + 1]
+        lo, hi, sure = _wider(lo, hi, sure, same, alone & right[1:], alone & ~right[:-1])
+        hi[pair], sure[pair] = ends
+        edge = np.flatnonzero(~same)
+        sure[edge] &= right[edge]
+        sure[edge + 1] &= ~right[edge + 1]
+        name = name.copy() if name is out[0][0] else name
+        name[pair] = mix(name[pair] * np.uint64(3) + name[pair + 1])
         keep = np.ones(len(name), bool)
         keep[pair + 1] = False
-        name, doc, lo, hi, sure = name[keep], doc[keep], lo[keep], hi[keep], sure[keep]
+        name, doc, lo, hi, sure = (x[keep] for x in (name, doc, lo, hi, sure))
         out.append((np.where(sure, name, NOTHING), lo, hi))
     return out
 
 
+def _wider(lo: np.ndarray, hi: np.ndarray, sure: np.ndarray, same: np.ndarray, left: np.ndarray, right: np.ndarray):
+    """Let symbols depend on the one before them (from the second on, where ``left``) and after them."""
+    new_lo, new_hi, new_sure = lo.copy(), hi.copy(), sure.copy()
+    np.copyto(new_lo[1:], lo[:-1], where=left)
+    np.copyto(new_hi[:-1], hi[1:], where=right)
+    new_sure[1:] &= sure[:-1] | ~left
+    new_sure[:-1] &= sure[1:] | ~right
+    return new_lo, new_hi, new_sure
+
+
 def window_keys(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Where windows of ``size`` words begin, and for each the least name among its highest symbols.
 
@@ -100,19 +109,20 @@ def window_keys(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     if n <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     at = np.flatnonzero(found.doc[:n] == found.doc[size - 1 :])
-    key, open_ = np.full(len(at), NOTHING), np.arange(len(at))
+    key, rest = np.full(len(at), NOTHING), slice(None)
     for name, lo, hi in reversed(levels(found.name, found.doc)):
-        a, b = np.searchsorted(lo, at[open_]), np.searchsorted(hi, at[open_] + size, "right")
-        least, width = name, 1
-        some = b > a
-        power = np.zeros(len(a), np.int64)
-        power[some] = np.log2(b[some] - a[some]).astype(np.int64)
-        for p in range(int(power.max(initial=0)) + 1):
-            i = np.flatnonzero(some & (power == p))
-            key[open_[i]] = np.minimum(least[a[i]], least[b[i] - width])
-            least, width = np.minimum(least[: max(0, len(least) - width)], least[width:]), 2 * width
-        open_ = open_[key[open_] == NOTHING]
-        if not len(open_):
+        begin = at[rest]
+        a = np.cumsum(np.bincount(lo + 1, minlength=len(found.name) + 1))[begin]
+        b = np.cumsum(np.bincount(hi, minlength=len(found.name) + 1))[begin + size]
+        power = POWERS[np.maximum(b - a, 0)]
+        found_here, least = np.full(len(begin), NOTHING), name
+        for p in range(int(power.max(initial=-1)) + 1):
+            i = np.flatnonzero(power == p)
+            found_here[i] = np.minimum(least[a[i]], least[b[i] - (1 << p)])
+            least = np.minimum(least[: max(0, len(least) - (1 << p))], least[1 << p :])
+        key[rest] = found_here
+        rest = np.flatnonzero(key == NOTHING)
+        if not len(rest):
             break
     return at, key
 

@@ -86,8 +86,7 @@ class Words:
 def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = NOT_SPACE) -> Words:
     """Split the texts that lie in ``data`` into maximal runs of bytes for which ``inside`` holds.
 
-    Equal words have equal names on every machine; two different words share one
-    with a probability below 2**-56.
+    Equal words have equal names on every machine.
     """
     if not len(data):
         none = np.zeros(0, np.int64)
@@ -102,40 +101,48 @@ def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = NOT_SPACE)
     tails = offsets[1:][offsets[1:] > offsets[:-1]] - 1
     last[tails] = held[tails]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    doc = np.searchsorted(offsets, start, "right") - 1
-    return Words(doc, start, end, _names(data, held, start, end))
+    doc = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(start, offsets)))
+    return Words(doc, start, end, _names(data, start, end))
 
 
-def _names(data: np.ndarray, held: np.ndarray, start: np.ndarray, end: np.ndarray, step: int = 300_000) -> np.ndarray:
-    """A random linear function of each word's bytes, scrambled."""
-    out = np.zeros(len(start), np.uint64)
-    if not len(start):
-        return out
-    factors = mix(np.arange(1, int((end - start).max()) + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
-    at = 0
-    while at < len(start):
-        to = max(at + 1, int(np.searchsorted(end, start[at] + step, "right")))
-        a, b = start[at], end[to - 1]
-        begins = start[at:to] - a
-        place = np.arange(b - a) - np.repeat(begins, np.diff(begins, append=b - a))
-        place[~held[a:b]] = 0
-        value = (data[a:b].astype(np.uint64) + np.uint64(1)) * factors[place]
-        value[~held[a:b]] = 0
-        out[at:to] = np.add.reduceat(value, begins)
-        at = to
-    return mix(out)
+def _names(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each word's length and bytes, taking eight bytes at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))  # the eight bytes from every place on
+    size = end - start
+    out = mix(size.astype(np.uint64) + np.uint64(1))
+    some, at = slice(None), start
+    while len(at):
+        left = size[some] if isinstance(some, np.ndarray) else size
+        value = eights[at] & MASKS[np.minimum(left - (at - (start[some])), 8)]
+        out[some] = mix(out[some] * np.uint64(0x9E3779B97F4A7C15) + value)
+        more = np.flatnonzero(at + 8 < end[some])
+        at = at[more] + 8
+        some = more if isinstance(some, slice) else some[more]
+    return out
+
+
+#: Keeps the first n of eight bytes.
+MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def runs(name: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit name for every stretch of ``size`` consecutive entries of ``name``."""
+    """A 64-bit name for every stretch of ``size`` consecutive entries of ``name``.
+
+    Stretches of doubling length are put together from their halves.
+    """
     n = len(name) - size + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    factors = mix(np.arange(size, dtype=np.uint64) + np.uint64(0x5851F42D4C957F2D)) | np.uint64(1)
-    out = np.zeros(n, np.uint64)
-    for k in range(size):
-        out += name[k : k + n] * factors[k]
-    return mix(out)
+    out, done, part, width, factor = np.zeros(n, np.uint64), 0, name, 1, 0x9E3779B97F4A7C15
+    while True:
+        if size & width:
+            out = out * np.uint64(factor) + part[done : done + n]
+            done += width
+        if 2 * width > size:
+            return mix(out)
+        part = part[:-width] * np.uint64(factor) + part[width:]
+        width, factor = 2 * width, factor * factor % 2**64
 
 
 def covered(at: np.ndarray, size: int, total: int) -> np.ndarray:

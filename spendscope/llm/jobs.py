@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import packing, quality_rules, recompression, sharding, token_counts, url_filter
+from spendscope.llm import packing, quality_rules, recompression, sharding, suffix_arrays, token_counts, url_filter
 
 #: Rules for web pages: the longest one that fits decides.
 URL_RULES = [
@@ -66,3 +66,8 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 50 words that an earlier one has."""
     return recompression.remove_repeats(table(spark, folder, "documents"), 50).drop("text")
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one has."""
+    return suffix_arrays.remove_repeats(table(spark, folder, "documents"), 50).drop("kept")

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.llm.text import rest_of
+
 #: Text in a block. More makes fewer, larger messages and takes more memory in each task.
 BLOCK_BYTES = 4_000_000
 
@@ -28,12 +30,12 @@ NONE = np.zeros(0, np.uint64)
 
 
 def deal(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """``doc_id``, ``text`` and ``block`` of all documents, and the number of blocks."""
+    """``doc_id``, ``text``, ``rest`` and ``block`` of all documents, and the number of blocks."""
     size = F.octet_length("text")
     total = docs.agg(F.sum(size)).first()[0] or 0
     n = max(1, math.ceil(total / block_bytes))
     block = F.pmod(F.xxhash64("doc_id", size), F.lit(n)).cast("int")
-    return docs.select("doc_id", "text", block.alias("block")), n
+    return docs.select("doc_id", "text", rest_of(docs)[0], block.alias("block")), n
 
 
 def in_order(table: pa.Table) -> pa.Table:

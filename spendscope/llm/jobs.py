@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import packing, quality_rules, recompression, sharding, suffix_arrays, token_counts, url_filter
+from spendscope.llm import decontamination, near_duplicates, packing, quality_rules, recompression, sharding, suffix_arrays, token_counts, url_filter
 
 #: Rules for web pages: the longest one that fits decides.
 URL_RULES = [
@@ -65,9 +65,20 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 50 words that an earlier one has."""
-    return recompression.remove_repeats(table(spark, folder, "documents"), 50).drop("text")
+    return recompression.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"), 50).drop("text", "rest")
 
 
 def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that an earlier one has."""
-    return suffix_arrays.remove_repeats(table(spark, folder, "documents"), 50).drop("kept")
+    return suffix_arrays.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"), 50).drop("kept")
+
+
+def decontaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which words of every document lie in 10-word windows of which benchmark items."""
+    docs, benchmark = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark")
+    return decontamination.cut_benchmark_passages(docs, benchmark, 10).drop("items", "text", "rest")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return near_duplicates.classes(table(spark, folder, "documents"), 0.8)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.llm.text import ALPHANUMERIC, LOWER, SPACES, covered, flat, mix, runs, slices, words
+from spendscope.llm.text import ALPHANUMERIC, LOWER, SPACES, covered, flat, mix, rest_of, runs, slices, words
 
 #: Hashed features: the first half for words, the second for four bytes in a row.
 FEATURES = 1 << 17
@@ -169,18 +169,21 @@ def _repeated_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.bincount(found.doc[covered(at[twice], 5, len(found.doc))], minlength=n)
 
 
-def apply_quality_rules(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, keep_text: bool = False
+) -> DataFrame:
     """Measure and judge every document of ``docs`` (needs ``doc_id`` and ``text``).
 
     One row per input row: ``doc_id``, ``n_words`` (runs without ASCII white space), ``word_chars`` (code
     points in them), ``n_symbols`` (any of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word, equal to an
     earlier line), ``n_repeat_words`` (words in five consecutive words that the text has twice or
     more), ``base_failed`` (under 10 words, or over a fifth of them repeated), ``bad`` and ``abusive``
-    (the classifiers' probabilities) and ``kept``. A null text has no words, so it fails. Repeated rows
+    (the classifiers' probabilities) and ``kept``; with ``keep_text`` also ``text`` and ``rest`` (all other input columns). A null text has no words, so it fails. Repeated rows
     are judged alike; an empty table gives no rows. Without usable labels the rules decide alone.
     """
     models = train(docs, labels, training_rows)
-    names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "bad", "abusive"]
+    (rest, rest_kind), carried = rest_of(docs), ["rest", "text"] if keep_text else []
+    names = ["doc_id", *carried, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "bad", "abusive"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,11 +194,14 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, training_rows: int =
                 doc, feature = features(data, offsets)
                 chances = [m.probability(doc, feature, len(texts)) for m in models]
                 columns = [*counts, _repeated_words(data, offsets), *chances]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, columns)], names)
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in ("doc_id", *carried)), *map(pa.array, columns)], names
+                )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    judged = docs.select("doc_id", "text").mapInArrow(
-        judge, f"doc_id {kind}, {', '.join(f'{c} long' for c in names[1:6])}, bad double, abusive double"
+    types = {"doc_id": kind, "rest": rest_kind, "text": "string", "bad": "double", "abusive": "double"}
+    judged = docs.select("doc_id", "text", *([rest] if keep_text else [])).mapInArrow(
+        judge, ", ".join(f"{c} {types.get(c, 'long')}" for c in names)
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     kept = ~F.col("base_failed") & (F.col("bad") <= MOST_BAD) & (F.col("abusive") <= MOST_ABUSIVE)

@@ -31,7 +31,7 @@ from spendscope.llm.blocks import (
     squeeze,
     unsqueeze,
 )
-from spendscope.llm.text import Words, covered, flat, mix, runs, words
+from spendscope.llm.text import Words, covered, flat, mix, rest_of, runs, words
 
 #: Rounds of naming. More rounds give longer symbols, which fewer windows of 50 words hold.
 ROUNDS = 3
@@ -138,14 +138,13 @@ KNOWN = "block int, names binary, firsts binary"
 def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     """Remove every passage of at least ``size`` words that a document with a smaller id has too.
 
-    ``docs`` needs an integer ``doc_id`` and ``text``; other columns are ignored. Words are runs without
-    ASCII white space. A word goes if any ``size`` consecutive words around it also stand in a document
+    ``docs`` needs an integer ``doc_id`` and ``text``. Words are runs without ASCII white space. A word goes if any ``size`` consecutive words around it also stand in a document
     with a smaller ``doc_id``; that is judged on the input, so the first document of each passage
     keeps it whole.
 
     One row per input row: ``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256`` (of the kept words joined by
     one space) and ``text``, the input with the removed words and the white space before them cut
-    out (null stays null). Rows with the same ``doc_id`` don't remove from each other; a null ``doc_id`` counts
+    out (null stays null), and ``rest`` (all other input columns). Rows with the same ``doc_id`` don't remove from each other; a null ``doc_id`` counts
     as larger than all others. An empty table gives no rows. Windows are compared by 64-bit names.
     """
     dealt, blocks = deal(docs)
@@ -199,7 +198,7 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
 
     def remove(table: pa.Table, known: pa.Table) -> pa.Table:
         if not len(table):
-            return rows_of([], RESULT)
+            return rows_of([], RESULT).append_column("rest", table.column("rest"))
         table = in_order(table)
         data, offsets = flat(table.column("text"))
         found = words(data, offsets)
@@ -229,9 +228,10 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
             sha = hashlib.sha256(b" ".join(kept)).hexdigest()
             given = table.column("text")[i].is_valid
             rows.append((doc_id, int(b - a), n, sha, text.decode(errors="replace") if given else None))
-        return rows_of(rows, RESULT)
+        return rows_of(rows, RESULT).append_column("rest", table.column("rest"))
 
-    return dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(remove, RESULT)
+    result = f"{RESULT}, rest {rest_of(docs)[1]}"
+    return dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(remove, result)
 
 
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string, text string"

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: Bytes of text handled at once; a longer document is handled alone.
 SLICE_BYTES = 2_000_000
@@ -55,6 +57,18 @@ def slices(table: pa.Table | pa.RecordBatch, column: str = "text", limit: int =
         at = to
 
 
+def rest_of(docs: DataFrame, text: str = "text") -> tuple[Column, str]:
+    """All columns but the text as one struct, ``rest``, and its type: they travel beside the text untouched."""
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("rest")
+    return rest, docs.select(rest).schema["rest"].dataType.simpleString()
+
+
+def with_text(done: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows with a ``rest`` and a new ``text`` as ``columns`` again; ``n_chars`` follows the text."""
+    made = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return done.select(*[made.get(c, F.col("rest").getField(c)).alias(c) for c in columns])
+
+
 def flat(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of ``texts`` in one array, and where each text begins (one more entry than texts).
 

@@ -9,8 +9,8 @@ as likely as the bags are similar. A document stops as soon as no later point ca
 register, so the work hardly depends on the signature's length.
 
 Documents that agree in a band of registers are compared exactly, but never all with
-all: equal texts count once, each bucket compares its members with one of them at a time, and members
-that are known to be linked need no comparison.
+all: equal texts count once, each bucket first compares its members with one of them, and members
+that are already linked, directly or through others, need no comparison.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.llm.text import Words, flat, mix, runs, slices, words
@@ -31,6 +31,12 @@ SHINGLE = 5
 #: Registers, and how many of them make a band. Bags of similarity 0.8 share a band with a chance of 0.99995.
 REGISTERS, BAND = 128, 5
 
+#: Rounds in which a bucket's members meet one of them before the rest is compared in full.
+TURNS = 4
+
+#: Pairs whose registers agree less often than the threshold by this are not compared: four standard deviations.
+MARGIN = 0.15
+
 #: Documents handled at once.
 ROWS = 2_000
 
@@ -93,7 +99,7 @@ def bands(registers: np.ndarray) -> np.ndarray:
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """Name of the whole text and band keys of every document; null without words."""
+    """Name of the whole text, band keys and a byte of each register for every document; null without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +107,9 @@ def _signed(docs: DataFrame) -> DataFrame:
                 for part in slices(batch.slice(at, ROWS), limit=4_000_000):
                     found = words(*flat(part.column("text")))
                     n = part.num_rows
-                    key = bands(signatures(*bags(found, n), n)).view(np.int64)
+                    registers = signatures(*bags(found, n), n)
+                    key = bands(registers).view(np.int64)
+                    marks = (mix(registers.view(np.uint64)) >> np.uint64(56)).astype(np.uint8)
                     ends = np.searchsorted(found.doc, np.arange(n + 1))
                     place = (np.arange(len(found.doc)) - ends[found.doc]).astype(np.uint64)
                     sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(found.name + mix(place + np.uint64(s))))]) for s in (1, 2**40)]
@@ -112,33 +120,63 @@ def _signed(docs: DataFrame) -> DataFrame:
                             part.column("doc_id"),
                             pa.array([x.tobytes() if s else None for x, s in zip(name, some, strict=True)], pa.binary()),
                             pa.array([x if s else None for x, s in zip(key, some, strict=True)], pa.list_(pa.int64())),
+                            pa.array([x.tobytes() if s else None for x, s in zip(marks, some, strict=True)], pa.binary()),
                         ],
-                        ["doc_id", "name", "bands"],
+                        ["doc_id", "name", "bands", "marks"],
                     )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, name binary, bands array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, name binary, bands array<long>, marks binary")
+
+
+def occurrences(texts: pa.Array) -> list[np.ndarray]:
+    """Each text's bag as a sorted set: the k-th time that a shingle occurs has a name of its own."""
+    doc, shingle, count = bags(words(*flat(texts)), len(texts))
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    name = mix(np.repeat(shingle, count) + mix(nth.astype(np.uint64)))
+    return [np.sort(x) for x in np.split(name, np.searchsorted(np.repeat(doc, count), np.arange(1, len(texts))))]
+
+
+def similarity(a: np.ndarray, b: np.ndarray) -> float:
+    """Common part of two bags by their union, exactly."""
+    both = np.sort(np.concatenate([a, b]))
+    common = int(np.count_nonzero(both[1:] == both[:-1]))
+    return common / max(1, len(both) - common)
 
 
-def similarity(a: str, b: str) -> float:
-    """Common part of two texts' bags by their union, exactly."""
-    doc, shingle, count = bags(words(*flat(pa.array([a, b]))), 2)
-    order = np.lexsort((doc, shingle))
-    shingle, count = shingle[order], count[order]
-    both = np.flatnonzero(shingle[1:] == shingle[:-1])
-    common = int(np.minimum(count[both], count[both + 1]).sum())
-    return common / max(1, int(count.sum()) - common)
+def _bags_of(docs: DataFrame) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                for part in slices(batch.slice(at, ROWS), limit=4_000_000):
+                    held = pa.array([x.tobytes() for x in occurrences(part.column("text"))], pa.binary())
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id"), held], ["doc_id", "bag"])
 
+    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, bag binary")
 
-def _linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Those ``pairs`` (a, b) whose texts are similar enough."""
+
+def _alike(pairs: DataFrame, marks: DataFrame, least: float) -> DataFrame:
+    """Those ``pairs`` whose registers agree often enough to be worth a comparison."""
+
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (flat(batch.column(c))[0].reshape(-1, REGISTERS) for c in ("ma", "mb"))
+            yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= least))
+
+    left, right = (marks.select(F.col("doc_id").alias(x), F.col("marks").alias(f"m{x}")) for x in "ab")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "ma", "mb").mapInArrow(estimate, "a long, b long")
+
+
+def _linked(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """Those ``pairs`` (a, b) whose bags are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = zip(batch.column("ta").to_pylist(), batch.column("tb").to_pylist(), strict=True)
-            yield batch.select(["a", "b"]).filter(pa.array([similarity(*t) >= threshold for t in both], pa.bool_()))
+            bags = ([np.frombuffer(x, np.uint64) for x in batch.column(c).to_pylist()] for c in ("xa", "xb"))
+            near = [similarity(a, b) >= threshold for a, b in zip(*bags, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    left, right = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"t{x}")) for x in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "ta", "tb").mapInArrow(compare, "a long, b long")
+    left, right = (bags.select(F.col("doc_id").alias(x), F.col("bag").alias(f"x{x}")) for x in "ab")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "xa", "xb").mapInArrow(compare, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -176,32 +214,53 @@ def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     alone = signed.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     keys = alone.dropDuplicates(["doc_id"]).select("doc_id", F.explode("bands").alias("key"))
     crowded = keys.groupBy("key").count().where("count > 1").select("key")
-    members = materialize(keys.join(crowded, "key"))
+    members = materialize(keys.join(crowded, "key").withColumn("g", F.col("doc_id")))
     some = members.select("doc_id").distinct()
-    texts = materialize(docs.select(F.col("doc_id").cast("long"), "text").dropna().join(some, "doc_id").dropDuplicates(["doc_id"]))
-
-    links = known = None
-    while not members.isEmpty():
-        # The member with most links so far is likeliest to be what the others were copied from.
-        hubs = members.withColumn("n", F.lit(0)) if links is None else members.join(
-            links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n")), "doc_id", "left"
-        ).fillna(0, ["n"])
-        hub = hubs.groupBy("key").agg((-F.max(F.struct("n", (-F.col("doc_id")).alias("id")))["id"]).alias("hub"))
-        asked = members.join(hub, "key").where("doc_id != hub")
-        pairs = asked.select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
-        if known is not None:
-            pairs = _apart(pairs, known)
-        new = materialize(_linked(pairs, texts, threshold))
-        links = new if links is None else materialize(links.union(new).distinct())
-        known = components(links if known is None else new.union(known.toDF("a", "b")))
-        members = materialize(_open(asked.select("key", "doc_id"), known))
-    joined = first if known is None else first.join(known.withColumnRenamed("doc_id", "first"), "first", "left")
-    group = F.coalesce("class_id", "first") if known is not None else F.col("first")
-    return signed.select("doc_id", "name").join(joined.select("name", group.alias("class_id")), "name", "left").select(
+    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna().join(some, "doc_id", "left_semi")
+    contents = materialize(_bags_of(texts.dropDuplicates(["doc_id"])))
+    marks = materialize(alone.select("doc_id", "marks").join(some, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+    # Each turn compares the members of a bucket with one of them; what is still apart then is compared in full.
+    known = members.limit(0).select("doc_id", F.col("doc_id").alias("class_id"))
+    for turn in range(TURNS + 1):
+        if members.isEmpty():
+            break
+        asked, members = _hubs(members, turn) if turn < TURNS else _strangers(members)
+        new = materialize(_linked(_alike(_apart(asked, known), marks, threshold - MARGIN), contents, threshold))
+        if not new.isEmpty():
+            known = components(new.union(known.toDF("a", "b")))
+        members = materialize(_open(members, known))
+    joined = first.join(_group_of("first", known, "class_id"), "first", "left")
+    group = F.coalesce("class_id", "first").alias("class_id")
+    return signed.select("doc_id", "name").join(joined.select("name", group), "name", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
     )
 
 
+def _pair(a: str, b: str) -> list[Column]:
+    return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
+
+
+def _hubs(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs of each bucket's members with one of them, and the other members.
+
+    The choice is the smallest id at first and then by a hash of bucket and member, so that a document
+    meets another one in each of its buckets.
+    """
+    by = F.xxhash64("key", "doc_id") if turn else F.col("doc_id")
+    hub = members.groupBy("key").agg(F.min(F.struct(by.alias("by"), "doc_id"))["doc_id"].alias("hub"))
+    others = members.join(hub, "key").where("doc_id != hub")
+    return others.select(*_pair("doc_id", "hub")).distinct(), others.select("key", "doc_id", "g")
+
+
+def _strangers(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of each bucket's members outside its largest group with those of other groups; nobody is left."""
+    sizes = members.groupBy("key", "g").count()
+    largest = sizes.groupBy("key").agg(F.max(F.struct("count", "g"))["g"].alias("main"))
+    few = members.join(largest, "key").where("g != main").select("key", F.col("doc_id").alias("other"), F.col("g").alias("h"))
+    return members.join(few, "key").where("g != h").select(*_pair("doc_id", "other")).distinct(), members.limit(0)
+
+
 def _group_of(doc: str, known: DataFrame, name: str) -> DataFrame:
     return known.select(F.col("doc_id").alias(doc), F.col("class_id").alias(name))
 
@@ -214,6 +273,6 @@ def _apart(pairs: DataFrame, known: DataFrame) -> DataFrame:
 
 def _open(members: DataFrame, known: DataFrame) -> DataFrame:
     """Members of the buckets that still hold more than one group."""
-    grouped = members.join(_group_of("doc_id", known, "g"), "doc_id", "left").withColumn("g", F.coalesce("g", "doc_id"))
+    grouped = members.drop("g").join(_group_of("doc_id", known, "g"), "doc_id", "left").withColumn("g", F.coalesce("g", "doc_id"))
     mixed = grouped.groupBy("key").agg(F.min("g").alias("x"), F.max("g").alias("y")).where("x != y").select("key")
-    return grouped.join(mixed, "key").select("key", "doc_id")
+    return grouped.join(mixed, "key").select("key", "doc_id", "g")

@@ -1,9 +1,11 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from spendscope.llm.near_duplicates import bags, classes, components, signatures, similarity
+from spendscope.llm.near_duplicates import bags, classes, components, occurrences, signatures, similarity
 from spendscope.llm.text import flat, words
 
 
@@ -37,7 +39,10 @@ def test_classes_are_the_groups_of_all_pairs(spark):
     rows = list(enumerate(texts)) + [(900, None), (901, ""), (902, " "), (None, texts[70]), (None, "only here"), (3, texts[3])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' as name", "1 as class_id", "2 as key")
     ids = [i for i, _ in rows if i is not None]
-    pairs = [(i, j) for i, a in enumerate(texts) for j, b in enumerate(texts[:i]) if similarity(a, b) >= 0.8]
+    bag = [Counter(zip(*(w[k:] for k in range(5)), strict=False)) or Counter([tuple(w)]) for w in map(str.split, texts)]
+    pairs = [
+        (i, j) for i, a in enumerate(bag) for j, b in enumerate(bag[:i]) if (a & b).total() >= 0.8 * (a | b).total()
+    ]
     want = groups(pairs, ids)
     got = classes(docs).collect()
     assert len(got) == len(rows)
@@ -55,8 +60,8 @@ def test_registers_agree_as_often_as_bags_are_similar():
         for _ in range(changes):
             b[rng.randrange(len(b))] = "new" + str(rng.random())
         texts = [" ".join(a), " ".join(b)]
-        true.append(similarity(*texts))
-        r = signatures(*bags(words(*flat(__import__("pyarrow").array(texts))), 2), 2)
+        true.append(similarity(*occurrences(pa.array(texts))))
+        r = signatures(*bags(words(*flat(pa.array(texts))), 2), 2)
         agree.append(np.mean(r[0] == r[1]))
     assert agree == pytest.approx(true, abs=0.13)
 

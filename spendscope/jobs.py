@@ -414,7 +414,7 @@ def layout_bucketed(spark: SparkSession, folder: str, buckets: int = 64) -> Data
     )
     acct_t = layout.write_bucketed(read_table(spark, folder, "dim_accounts"), f"{out}/accounts", "account_id", buckets)
     fact = spark.table(fact_t)
-    # The most frequent accounts (at most HOT_KEY_LIMIT ids, from a one-column count) are
+    # Accounts with more than a task's share of the rows (fewer than there are tasks) are
     # counted outside the bucketed join so that no bucket task carries a hot account.
     hot = [r.account_id for r in frequent_keys(fact.select("account_id"), "account_id").collect()]
     return reports.transactions_per_account(fact, spark.table(acct_t), hot=hot, spread=spark.read.parquet(f"{out}/fact"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.operators.joins import split_hot_join
+from spendscope.operators.joins import split_hot_join, tasks
 from spendscope.session import materialize
 
 
@@ -138,5 +138,5 @@ def rank_values(
     if small:
         # At most SINGLE_TASK_ROWS distinct values (checked): broadcasting them is bounded.
         return df.join(F.broadcast(ranks.drop("_cnt")), value, "left")
-    hot = ranks.orderBy(F.desc("_cnt"), F.asc(value)).limit(32).select(value)
+    hot = ranks.where(F.col("_cnt") * tasks(df) > F.col(total)).select(value)
     return split_hot_join(df, ranks.drop("_cnt"), value, how="left", hot=hot)

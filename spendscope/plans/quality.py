@@ -90,8 +90,7 @@ def _failing_rows(tables: dict[str, DataFrame]) -> tuple[DataFrame, list[tuple[s
             parts.append(failed.select("check_name", F.lit(table).alias("table_name"), "row_json"))
         if key:
             repeated = key_counts(df, key).where(F.col(key).isNotNull() & (F.col("row_count") > 1))
-            hot = repeated.orderBy(F.desc("row_count")).limit(32).select(key)
-            parts.append(tag(split_hot_join(df, repeated.select(key), key, hot=hot), "primary_key", table))
+            parts.append(tag(split_hot_join(df, repeated.select(key), key), "primary_key", table))
     for table, key in UNIQUE_KEYS.items():
         df = tables[table]
         repeated = key_counts(df, key).where(F.col(key).isNotNull() & (F.col("row_count") > 1)).select(key)

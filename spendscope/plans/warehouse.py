@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from spendscope.operators.integrity import too_long, union_all
 from spendscope.schema import SCHEMAS, TEXT_LENGTHS
-from spendscope.session import write_once
+from spendscope.session import is_complete, write_once
 
 # Parents before children, so foreign keys always point at rows already stored.
 STAR_TABLES = ("dim_products", "dim_customers", "dim_accounts", "fact_transactions")
@@ -79,7 +79,8 @@ def append_by_name(
 ) -> DataFrame:
     """Append ``batch`` to catalog ``table`` by column name; return the staged rows with ``outcome``.
 
-    ``outcome`` is ``append`` or ``held_back``; held-back rows keep their ``reason``.
+    ``outcome`` is ``append`` or ``held_back``; held-back rows keep their ``reason``. A repeated call with
+    the same ``staging`` appends nothing more.
     """
     declared = spark.table(table).schema
     checked = conform_by_name(batch, declared, lengths)
@@ -89,7 +90,10 @@ def append_by_name(
     passing = staged.where(F.col("outcome") == "append").select(
         *[F.col(f.name).cast(f.dataType) for f in declared.fields]
     )
-    passing.write.insertInto(table)
+    done = f"{staging.rstrip('/')}-appended"
+    if not is_complete(spark, done):
+        passing.write.insertInto(table)
+        write_once(spark.range(0), done)
     return staged
 
 

@@ -73,12 +73,25 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """Write ``df`` as Parquet to a new folder at ``path``, once.
 
     For steps whose output is a pure function of their inputs: when a rerun
-    finds a committed write at ``path`` it keeps it. Nothing is ever removed;
-    an uncommitted folder left by a crash makes the write fail loudly instead.
+    finds a committed write at ``path`` it keeps it. A write that stopped before
+    its commit left only hidden temporary files, so the rerun writes beside them.
+    Nothing is ever removed; a folder that a stop during the commit left with
+    part of the rows makes the write fail loudly.
     """
-    if is_complete(df.sparkSession, path):
+    spark = df.sparkSession
+    if is_complete(spark, path):
         return
-    w = df.write
+    if path_exists(spark, path) and _has_files(spark, path):
+        raise FileExistsError(f"{path} holds part of an earlier write; name a new folder")
+    w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    """True when readers would see anything in the folder at ``path``."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    names = (s.getPath().getName() for s in p.getFileSystem(sc._jsc.hadoopConfiguration()).listStatus(p))
+    return any(not n.startswith(("_", ".")) for n in names)

@@ -32,8 +32,11 @@ CHUNK_ROWS = 275_039
 
 
 def write_csv(df: DataFrame, path: str, max_rows: int | None = None) -> None:
-    """Write ``df`` as a directory of headed CSV files (at most ``max_rows`` data rows each)."""
-    w = df.write.options(**CSV_OPTIONS)
+    """Write ``df`` as a directory of headed CSV files (at most ``max_rows`` data rows each).
+
+    With ``max_rows``, rows are first rebalanced: an empty first task would write a file without rows.
+    """
+    w = (df if max_rows is None else df.hint("rebalance")).write.options(**CSV_OPTIONS)
     if max_rows is not None:
         w = w.option("maxRecordsPerFile", max_rows)
     w.csv(path)

@@ -121,10 +121,12 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tupl
                 each = np.split(feature.astype("<i4"), np.searchsorted(doc, np.arange(1, len(part))))
                 held = pa.array([x.tobytes() for x in each], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c).cast(pa.int32()) for c in ("quality", "toxic")), held], ["quality", "toxic", "features"]
+                    [part.column("id"), *(part.column(c).cast(pa.int32()) for c in ("quality", "toxic")), held],
+                    ["id", "quality", "toxic", "features"],
                 )
 
     def learn(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in table.column_names])  # rows arrive in any order
         each = [np.frombuffer(x, "<i4") for x in table.column("features").to_pylist()]
         doc, feature = np.repeat(np.arange(len(each)), [len(x) for x in each]), np.concatenate(each)
         fitted = [
@@ -137,8 +139,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tupl
             "shift": [float(m.shift) for m in fitted],
         })
 
-    chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").mapInArrow(
-        seen, "quality int, toxic int, features binary"
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    chosen = labelled.select(F.col("doc_id").cast("string").alias("id"), "text", "quality", "toxic").mapInArrow(
+        seen, "id string, quality int, toxic int, features binary"
     )
     found = chosen.groupBy().applyInArrow(learn, "weights binary, slope double, shift double").collect()
     models = [Classifier(np.frombuffer(r["weights"], "<f4"), r["slope"], r["shift"]) for r in found]

@@ -131,7 +131,7 @@ def test_hot_account_is_counted_on_all_tasks(spark, tmp_path):
     fact_t = layout.write_bucketed(fact, str(tmp_path / "fact"), "account_id", 4, ["account_id"])
     acct_t = layout.write_bucketed(accounts, str(tmp_path / "acct"), "account_id", 4)
     spread = spark.read.parquet(str(tmp_path / "fact"))
-    hot = [r.account_id for r in frequent_keys(spark.table(fact_t).select("account_id"), "account_id", limit=1).collect()]
+    hot = [r.account_id for r in frequent_keys(spark.table(fact_t).select("account_id"), "account_id").collect()]
     assert hot == ["hot"]
     out = reports.transactions_per_account(spark.table(fact_t), spark.table(acct_t), hot=hot, spread=spread)
     got = {r.account_id: r.transactions for r in out.collect()}

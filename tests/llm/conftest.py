@@ -8,7 +8,7 @@ def odd_documents(spark):
     """Documents made up for the tests: shared passages, copies, long runs, nulls, repeated rows, clashing columns."""
     rng = random.Random(5)
     vocabulary = ["".join(rng.choices("abcdeé ñ日", k=rng.randint(1, 6))).strip() or "x" for _ in range(300)]
-    some = lambda n: [rng.choice(vocabulary) for _ in range(n)]
+    some = lambda n: [rng.choice(vocabulary) for _ in range(n)]
     passages = [some(n) for n in (20, 49, 50, 51, 80, 200)]
     periodic, same = ["ab", "cd", "ef"] * 60, ["la"] * 130
     rows = []

@@ -34,7 +34,7 @@ def expected(rows, items):
 
 def test_finds_every_window_in_one_or_several_passes(spark, odd_documents, monkeypatch):
     rows = [(r.doc_id, r.text) for r in odd_documents.collect()]
-    part = lambda i, a, b: " ".join(tokens(rows[i][1])[a:b])
+    part = lambda i, a, b: " ".join(tokens(rows[i][1])[a:b])
     items = [(1, part(5, 3, 40).upper()), (2, part(9, 0, 12) + "!"), (3, "la la la"), (4, ""), (5, None), (3, "la la la")]
     items += [(None, part(30, 5, 16)), (7, "never seen words here"), (10, part(12, 2, 14))]
     benchmark = spark.createDataFrame(items, "item_id long, text string").selectExpr("*", "0 as doc_id", "'x' as items")

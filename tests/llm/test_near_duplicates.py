@@ -26,7 +26,7 @@ def groups(pairs, ids):
 def test_classes_are_the_groups_of_all_pairs(spark):
     """The texts are made up: copies with a few words changed, some of them very often."""
     rng = random.Random(1)
-    some = lambda n: [f"w{rng.randint(0, 5000)}" for _ in range(n)]
+    some = lambda n: [f"w{rng.randint(0, 5000)}" for _ in range(n)]
     texts = [" ".join(some(rng.randint(1, 200))) for _ in range(60)]
     for changes in (1, 2, 3, 4, 12):
         base = some(250)

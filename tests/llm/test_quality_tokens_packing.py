@@ -93,7 +93,7 @@ def test_urls_follow_the_longest_rule(spark):
 
 def test_classifiers_separate_documents_they_have_not_seen(spark):
     rng = random.Random(3)
-    word = lambda: "".join(rng.choices("aeioubcdlmnrst", k=rng.randint(2, 8)))
+    word = lambda: "".join(rng.choices("aeioubcdlmnrst", k=rng.randint(2, 8)))
     rows = []
     for i in range(2900):
         text = [word() for _ in range(60)]

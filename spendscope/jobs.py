@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from spendscope.plans import cashback, dimensions, generate, load, models, quality, reports, rfm, sketches, warehouse
+from spendscope.plans import cashback, dimensions, fraud, generate, load, models, offers, quality, reports, rfm, sketches, warehouse
 from spendscope.plans.spend import Spend, spend_category_labels
 from spendscope.plans.spend import trailing_spend as _trailing_spend
 from spendscope.operators import layout
@@ -99,6 +99,32 @@ def portfolio_by_product(
     return cashback.portfolio_by_product(cashback.Portfolio(spend), star.products, rate)
 
 
+# --- planning an offer, screening for fraud ---------------------------------------------
+
+
+def merchant_affinity(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Merchant codes that the same customers buy from, and how much more often than by chance."""
+    return offers.merchant_affinity(_spend(spark, folder, as_of))
+
+
+def offer_test_groups(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, seed: str = "offer") -> DataFrame:
+    """All customers split at random into an offer and a control group of equal value."""
+    spend = _spend(spark, folder, as_of)
+    base = rfm.account_category_base(spend)
+    segments = rfm.value_segments(spend.customers, rfm.rfm_scores(rfm.rfm_metrics(base, as_of)))
+    return offers.offer_test_groups(segments, rfm.heavy_spenders(rfm.eligible_by_customer(base)), seed)
+
+
+def spend_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's spend grew with every load cycle that brought rows for it."""
+    return offers.spend_restatements(_spend(spark, folder))
+
+
+def card_fraud_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions to review: location jumps, repeated charges and rapid series."""
+    return fraud.card_fraud_alerts(Star.read(spark, folder).fact)
+
+
 # --- portfolio reports -----------------------------------------------------------------
 
 

@@ -13,6 +13,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.operators.joins import split_hot_join
+from spendscope.session import materialize
+
+#: Most orphan values that are sent to every task; more are joined by a shuffle.
+BROADCAST_KEYS = 200_000
+
 VIOLATION_COLUMNS = ["table_name", "key_column", "key_value", "violation", "row_count"]
 
 
@@ -45,11 +51,15 @@ def orphan_values(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> Data
 def orphan_rows(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Rows of ``child`` whose non-null ``fk`` has no parent (a null child key passes).
 
-    The distinct orphan values are found first (an aggregate and an anti join
-    over distinct values), then the child rows carrying them are selected.
+    The distinct orphan values are found first (an aggregate and an anti join over distinct
+    values). While they are few, they travel to the child rows, which stay where they are, however
+    often a value repeats; otherwise rows are shuffled with frequent values split.
     """
-    orphans = orphan_values(child, fk, parent, pk)
-    return child.join(orphans, child[fk] == orphans["_fk"], "left_semi")
+    orphans = materialize(orphan_values(child, fk, parent, pk))
+    if orphans.count() <= BROADCAST_KEYS:
+        return child.join(F.broadcast(orphans), child[fk] == orphans["_fk"], "left_semi")
+    rows = child.where(F.col(fk).isNotNull())
+    return split_hot_join(rows, orphans.withColumnRenamed("_fk", fk), fk).select(*child.columns)
 
 
 def too_long(df: DataFrame, lengths: dict[str, int]) -> dict[str, F.Column]:

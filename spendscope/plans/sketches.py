@@ -23,24 +23,17 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_cards(fact: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account product: estimated distinct card numbers and exact distinct ids."""
-    per_account = (
-        fact.where(F.col("credit_card_number").isNotNull())
-        .groupBy("account_id")
-        .agg(
-            F.hll_sketch_agg("credit_card_number", HLL_LG_K).alias("_cards"),
-            F.countDistinct("id").alias("_ids"),
-        )
-    )
+    rows = fact.where(F.col("credit_card_number").isNotNull())
+    cards = rows.groupBy("account_id").agg(F.hll_sketch_agg("credit_card_number", HLL_LG_K).alias("_cards"))
+    # Apart from the sketches: a distinct count beside them would build one sketch per row.
+    ids = rows.select("account_id", "id").distinct().groupBy("account_id").agg(F.count("id").alias("_ids"))
     products = accounts.select("account_id", "product_code")
-    return (
-        per_account.join(products, "account_id", "left")
-        .groupBy("product_code")
-        .agg(F.hll_union_agg("_cards").alias("_cards"), F.sum("_ids").alias("transactions"))
-        .select(
-            "product_code",
-            F.hll_sketch_estimate("_cards").cast("long").alias("distinct_cards"),
-            F.col("transactions").cast("long").alias("transactions"),
-        )
+    cards = cards.join(products, "account_id", "left").groupBy("product_code").agg(F.hll_union_agg("_cards").alias("_cards"))
+    ids = ids.join(products, "account_id", "left").groupBy(F.col("product_code").alias("_code")).agg(F.sum("_ids").alias("_ids"))
+    return cards.join(ids, F.col("product_code").eqNullSafe(F.col("_code"))).select(
+        "product_code",
+        F.hll_sketch_estimate("_cards").cast("long").alias("distinct_cards"),
+        F.col("_ids").cast("long").alias("transactions"),
     )
 
 

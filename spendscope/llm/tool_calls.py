@@ -89,6 +89,7 @@ def _read(calls: DataFrame, tools: dict[str, dict]) -> DataFrame:
                 try:
                     value = json.loads(text or "")
                     written = canonical(value)
+                    written.encode()  # half a character, such as \ud800 alone, is no text
                     found = problem(value, tools[name]) if name in tools else "unknown tool"
                     rows.append((written, found, sorted(set(needed(value)))))
                 except (ValueError, RecursionError):

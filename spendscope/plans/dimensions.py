@@ -5,7 +5,7 @@ before ``today``; marital status by n % 3; state and city by n % 5; a phone
 ``+1-555-`` plus the first four digits of 1000 + n % 50000 (so five-digit values
 are cut, leaving 9,000 distinct numbers); an e-mail from n; a ZIP from
 10001 + n % 80000. Each customer owns one account: number ``ACCT-`` plus n in 8
-digits, type by n % 2, product by n % 100 (40/25/22/13 percent), opened
+digits or more, type by n % 2, product by n % 100 (40/25/22/13 percent), opened
 30 + n % 700 days before ``today``, still open.
 
 One DataFrame carries both rows with matching keys; the customers are written
@@ -24,7 +24,7 @@ from spendscope.schema import ACCOUNTS, CUSTOMERS, MARITAL_STATUSES, PRODUCT_WEI
 
 SEED = "spendscope"
 TODAY = "2026-01-24"
-MAX_ACCOUNTS = 99_999_999  # account numbers have 8 digits
+MAX_ACCOUNTS = 10**15 - 1  # account numbers have at most 20 characters
 
 
 def _pick(index, values) -> F.Column:
@@ -40,6 +40,11 @@ def product_for(n: F.Column) -> F.Column:
     return out.cast("int")
 
 
+def account_number(n: F.Column) -> F.Column:
+    """``ACCT-`` and n in 8 digits, or as many as it has."""
+    return F.format_string("ACCT-%08d", n)
+
+
 def customer_account_rows(spark: SparkSession, n: int, seed: str = SEED, today: str = TODAY) -> DataFrame:
     """One row per series value 1..n holding both the customer and its account."""
     if not 1 <= n <= MAX_ACCOUNTS:
@@ -63,7 +68,7 @@ def customer_account_rows(spark: SparkSession, n: int, seed: str = SEED, today:
         F.lit("United States").alias("country"),
         F.lpad((F.lit(10001) + F.pmod(num, F.lit(80000))).cast("string"), 5, "0").alias("zipcode"),
         product_for(num).alias("product_code"),
-        F.concat(F.lit("ACCT-"), F.lpad(num.cast("string"), 8, "0")).alias("account_number"),
+        account_number(num).alias("account_number"),
         F.when(F.pmod(num, F.lit(2)) == 0, F.lit("Credit Card")).otherwise(F.lit("Checking")).alias("account_type"),
         F.date_sub(day, (F.lit(30) + F.pmod(num, F.lit(700))).cast("int")).alias("account_start_date"),
         F.lit(None).cast("date").alias("account_end_date"),

@@ -35,7 +35,7 @@ def test_birth_date_of_leap_day(spark):
 
 def test_too_many_customers_rejected(spark):
     with pytest.raises(ValueError):
-        dimensions.customer_account_rows(spark, 100_000_000)
+        dimensions.customer_account_rows(spark, dimensions.MAX_ACCOUNTS + 1)
 
 
 def test_generated_tables_hold_their_keys(spark, data_dir):
@@ -48,3 +48,9 @@ def test_generated_tables_hold_their_keys(spark, data_dir):
     assert key_violations(accounts, "a", "account_id").count() == 0
     # Keys match across the two tables because both come from one seeded row set.
     assert orphan_rows(accounts, "customer_id", customers, "customer_id").count() == 0
+
+
+def test_account_numbers_grow_beyond_eight_digits(spark):
+    numbers = spark.range(99_999_999, 100_000_002).select(dimensions.account_number(F.col("id")))
+    assert [r[0] for r in numbers.collect()] == ["ACCT-99999999", "ACCT-100000000", "ACCT-100000001"]
+    assert len(f"ACCT-{dimensions.MAX_ACCOUNTS}") == 20

@@ -10,7 +10,8 @@ register, so the work hardly depends on the signature's length.
 
 Documents that agree in a band of registers are compared exactly, but never all with
 all: equal texts count once, each bucket first compares its members with one of them, and members
-that are already linked, directly or through others, need no comparison.
+that are already linked, directly or through others, need no comparison. Of the rest, only those are
+compared that share a shingle so rare that similar documents must have one in common.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.llm.text import Words, flat, mix, runs, slices, words
@@ -31,8 +32,11 @@ SHINGLE = 5
 #: Registers, and how many of them make a band. Bags of similarity 0.8 share a band with a chance of 0.99995.
 REGISTERS, BAND = 128, 5
 
-#: Rounds in which a bucket's members meet one of them before the rest is compared in full.
-TURNS = 4
+#: Rounds in which a bucket's members meet one of them before the rest meets by rare shingles.
+TURNS = 2
+
+#: Ratio of the sizes at which a class of bag sizes ends and begins.
+SIZE_STEP = 1.05
 
 #: Pairs whose registers agree less often than the threshold by this are not compared: four standard deviations.
 MARGIN = 0.15
@@ -220,12 +224,15 @@ def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     contents = materialize(_bags_of(texts.dropDuplicates(["doc_id"])))
     marks = materialize(alone.select("doc_id", "marks").join(some, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
-    # Each turn compares the members of a bucket with one of them; what is still apart then is compared in full.
+    # Each turn compares the members of a bucket with one of them; what is still apart then meets by rare shingles.
     known = members.limit(0).select("doc_id", F.col("doc_id").alias("class_id"))
     for turn in range(TURNS + 1):
         if members.isEmpty():
             break
-        asked, members = _hubs(members, turn) if turn < TURNS else _strangers(members)
+        if turn < TURNS:
+            asked, members = _hubs(members, turn)
+        else:
+            asked, members = _strangers(members, contents, threshold), members.limit(0)
         new = materialize(_linked(_alike(_apart(asked, known), marks, threshold - MARGIN), contents, threshold))
         if not new.isEmpty():
             known = components(new.union(known.toDF("a", "b")))
@@ -253,12 +260,47 @@ def _hubs(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
     return others.select(*_pair("doc_id", "hub")).distinct(), others.select("key", "doc_id", "g")
 
 
-def _strangers(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of each bucket's members outside its largest group with those of other groups; nobody is left."""
-    sizes = members.groupBy("key", "g").count()
-    largest = sizes.groupBy("key").agg(F.max(F.struct("count", "g"))["g"].alias("main"))
-    few = members.join(largest, "key").where("g != main").select("key", F.col("doc_id").alias("other"), F.col("g").alias("h"))
-    return members.join(few, "key").where("g != h").select(*_pair("doc_id", "other")).distinct(), members.limit(0)
+def _strangers(members: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of members of different groups that share one of their rarest shingles, as all similar ones do.
+
+    Rank the shingles of a bag from the most frequent to the rarest, in one order for all bags. The rarest that two
+    bags share then ranks, in both, at least as high as the number that they share. So only shingles of a rank that
+    similar bags need are keys, and a passage that many documents have brings none of them together. As larger
+    partners need more in common, bags meet separately for each class of partner sizes.
+    """
+    least, step = threshold / (1 + threshold), np.log(SIZE_STEP)
+    each = _shingles(contents.join(members.select("doc_id", "g").distinct(), "doc_id"))
+    shared = each.groupBy("shingle").count().where("count > 1")
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle"))
+    rare = each.join(shared, "shingle").withColumn("rank", rank).where(F.col("rank") >= F.col("size") * threshold - 1e-6)
+    size_class = [F.floor(F.log(F.col("size") * x) / step + slack) for x, slack in ((threshold, -1e-9), (1 / threshold, 1e-9))]
+    met = rare.withColumn("own", F.floor(F.log("size") / step)).withColumn("other", F.explode(F.sequence(*size_class)))
+    met = met.where(F.col("rank") >= (F.col("size") + F.exp(F.col("other") * step)) * least - 1e-6)
+    met = materialize(met.withColumn("small", F.least("own", "other")).withColumn("large", F.greatest("own", "other")))
+    key = ["shingle", "small", "large"]
+    left, right = (
+        met.where(f"own = {side}").select(*key, *[F.col(c).alias(c + x) for c in ("doc_id", "g", "size", "rank")])
+        for side, x in (("small", "_a"), ("large", "_b"))
+    )
+    enough = F.least("rank_a", "rank_b") >= (F.col("size_a") + F.col("size_b")) * least - 1e-6
+    return left.join(right, key).where("g_a != g_b").where(enough).select(*_pair("doc_id_a", "doc_id_b")).distinct()
+
+
+def _shingles(bags: DataFrame) -> DataFrame:
+    """One row for each shingle of each bag."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "bag", limit=4_000_000):
+                data, offsets = flat(part.column("bag"))
+                size = np.diff(offsets) // 8
+                rows = pa.array(np.repeat(np.arange(len(size)), size))
+                sizes = pa.array(np.repeat(size, size))
+                held = pa.array(np.frombuffer(data.tobytes(), np.int64))
+                columns = [part.column("doc_id").take(rows), part.column("g").take(rows), sizes, held]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "g", "size", "shingle"])
+
+    return bags.select("doc_id", "g", "bag").mapInArrow(spread, "doc_id long, g long, size long, shingle long")
 
 
 def _group_of(doc: str, known: DataFrame, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spendscope.llm.near_duplicates import bags, classes, components, occurrences, signatures, similarity
+from spendscope.llm.near_duplicates import _strangers, bags, classes, components, occurrences, signatures, similarity
 from spendscope.llm.text import flat, words
 
 
@@ -70,3 +70,23 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 85)], "a long, b long")
     got = {r.doc_id: r.class_id for r in components(links).collect()}
     assert got == {i: 0 for i in range(1, 41)} | {90: 80, 85: 80}
+
+
+def test_a_common_passage_brings_only_similar_documents_together(spark):
+    """The texts are made up: all share a long passage, and some of them their other words too, but for a few."""
+    rng = random.Random(2)
+    passage = [f"p{i}" for i in range(180)]
+    texts = []
+    for _ in range(60):
+        own = [f"w{rng.random()}" for _ in range(rng.randint(40, 70))]
+        texts.append(passage + own)
+        if rng.random() < 0.3:
+            texts.append(passage + own[:-3] + ["x", "y"])
+    held = occurrences(pa.array([" ".join(t) for t in texts]))
+    alike = {(i, j) for i in range(len(held)) for j in range(i) if similarity(held[i], held[j]) >= 0.8}
+    contents = spark.createDataFrame([(i, bytearray(x.tobytes())) for i, x in enumerate(held)], "doc_id long, bag binary")
+    members = spark.range(len(held)).selectExpr("1L as key", "id as doc_id", "id as g")
+    got = {(r.a, r.b) for r in _strangers(members, contents, 0.8).collect()}
+    assert len(alike) > 10
+    assert alike <= got
+    assert len(got) < len(texts) * 3

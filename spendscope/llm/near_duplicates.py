@@ -235,7 +235,7 @@ def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             asked, members = _strangers(members, contents, threshold), members.limit(0)
         new = materialize(_linked(_alike(_apart(asked, known), marks, threshold - MARGIN), contents, threshold))
         if not new.isEmpty():
-            known = components(new.union(known.toDF("a", "b")))
+            known = _merged(known, new)
         members = materialize(_open(members, known))
     joined = first.join(_group_of("first", known, "class_id"), "first", "left")
     group = F.coalesce("class_id", "first").alias("class_id")
@@ -307,10 +307,22 @@ def _group_of(doc: str, known: DataFrame, name: str) -> DataFrame:
     return known.select(F.col("doc_id").alias(doc), F.col("class_id").alias(name))
 
 
+def _grouped(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """``pairs`` with the groups of both documents, ``ga`` and ``gb``."""
+    found = pairs.join(_group_of("a", known, "ga"), "a", "left").join(_group_of("b", known, "gb"), "b", "left")
+    return found.select("a", "b", F.coalesce("ga", "a").alias("ga"), F.coalesce("gb", "b").alias("gb"))
+
+
 def _apart(pairs: DataFrame, known: DataFrame) -> DataFrame:
     """Pairs whose documents aren't in one group yet."""
-    grouped = pairs.join(_group_of("a", known, "ga"), "a", "left").join(_group_of("b", known, "gb"), "b", "left")
-    return grouped.where(F.coalesce("ga", "a") != F.coalesce("gb", "b")).select("a", "b")
+    return _grouped(pairs, known).where("ga != gb").select("a", "b")
+
+
+def _merged(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The groups after ``new`` links. Only whole groups are connected, so earlier links aren't followed again."""
+    joined = components(_grouped(new, known).select(F.col("ga").alias("a"), F.col("gb").alias("b")))
+    moved = known.join(_group_of("class_id", joined, "now"), "class_id", "left")
+    return materialize(moved.select("doc_id", F.coalesce("now", "class_id").alias("class_id")).union(joined))
 
 
 def _open(members: DataFrame, known: DataFrame) -> DataFrame:

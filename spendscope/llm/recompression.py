@@ -127,8 +127,9 @@ def window_keys(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return at, key
 
 
-def _steps(key: np.ndarray) -> np.ndarray:
-    return key[np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))] if len(key) else key
+def _steps(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Each key once for every row of windows of one document that have it."""
+    return key[np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])]))] if len(key) else key
 
 
 ASKED = "block int, shard int, names binary, firsts binary, lasts binary"
@@ -150,7 +151,9 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     dealt, blocks = deal(docs)
 
     def keys_of(table: pa.Table) -> np.ndarray:
-        return _steps(window_keys(words(*flat(table.column("text"))), size)[1])
+        found = words(*flat(table.column("text")))
+        at, key = window_keys(found, size)
+        return _steps(key, found.doc[at])
 
     shared = shared_keys(dealt, blocks, keys_of, 1 << 60)
 

@@ -52,6 +52,14 @@ def test_several_blocks_give_the_same_result(odd_documents, monkeypatch):
     assert sorted(whole, key=key) == sorted(cut, key=key)
 
 
+def test_a_passage_that_only_neighbours_share_is_found(spark):
+    """The texts are made up: 50 words twice in a row, and 50 words that end one document and open the next."""
+    same, border = (" ".join(f"{c}{i}" for i in range(50)) for c in "ab")
+    rows = [(1, same), (2, "too short"), (3, same), (4, "before " + border), (5, border + " after")]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 50).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {1: 0, 2: 0, 3: 50, 4: 0, 5: 50}
+
+
 def test_symbols_inside_a_passage_do_not_depend_on_what_surrounds_it():
     passage = " ".join(f"w{i * i % 37}" for i in range(60))
     first, second = (np.frombuffer(t.encode(), np.uint8) for t in (f"a b {passage} c", f"{passage} {passage} d e f"))

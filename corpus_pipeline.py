@@ -8,6 +8,7 @@ starts, so a failure costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendscope.llm.decontamination import cut_benchmark_passages
 from spendscope.llm.jobs import table, tokenizer
@@ -26,9 +27,16 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near-duplicates, the one with the smallest id. Rows without an id go."""
-    first = classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each class of near-duplicates, the one with the smallest id; a missing id comes last.
+
+    Ids can be missing or repeated, so rows are told apart by numbers of their own. These are written down
+    with the rows, as a later run may number them otherwise.
+    """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    found = classes(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = found.join(rows.select("row", "doc.doc_id"), "row").groupBy("class_id").agg(F.min(rank)["row"].alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 The rules decide the URLs that they fit. Those decisions also teach the models:
 one learns how accepted URLs are spelled, the other rejected ones. Both predict
-each character from the two before it, falling back smoothly to one or none
-where a context was rarely seen. A URL that no rule fits is judged by the
+each character from the five before it, falling back smoothly to fewer
+where a context was rarely seen. So they learn whole host names and parts of paths, more of them the
+more URLs there are. A URL that no rule fits is judged by the
 average difference of its characters' log-likelihoods, so length doesn't matter.
 """
 
@@ -12,12 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendscope.operators.joins import split_hot_join, tasks
 from spendscope.session import materialize
 
 #: Characters that the models tell apart. Digits count as 0 and all others as ~; ^ stands before the first.
 LETTERS = "^abcdefghijklmnopqrstuvwxyz0./-_?=&%#:~"
 K = len(LETTERS)
 
+#: Characters before the one that the models predict.
+CONTEXT = 5
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -38,39 +43,40 @@ def _rule_of(rules: list[tuple[str, str]]) -> tuple[Column, Column]:
 
 
 def _codes() -> Column:
-    """The number of every three characters in a row of ``rest``, which starts after ``^^``."""
+    """For each character of ``rest``, the number of the stretch that ends with it: its context and itself."""
     plain = F.regexp_replace(F.regexp_replace(F.translate("rest", UPPER, LOWER), "[0-9]", "0"), r"[^a-z0./_?=&%#:\-]", "~")
-    letters = F.transform(F.split(F.concat(F.lit("^^"), plain), ""), lambda c: F.instr(F.lit(LETTERS), c) - 1)
-    triples = F.arrays_zip(
-        letters.alias("a"),
-        F.slice(letters, 2, F.size(letters)).alias("b"),
-        F.slice(letters, 3, F.size(letters)).alias("c"),
-    )
-    return F.transform(triples, lambda t: t["a"] * K * K + t["b"] * K + t["c"])
+    letters = F.transform(F.split(F.concat(F.lit("^" * CONTEXT), plain), ""), lambda c: (F.instr(F.lit(LETTERS), c) - 1).cast("long"))
+    stretches = F.arrays_zip(*[F.slice(letters, i + 1, F.length("rest")).alias(f"c{i}") for i in range(CONTEXT + 1)])
+    return F.transform(stretches, lambda t: sum((t[f"c{i}"] * K ** (CONTEXT - i) for i in range(CONTEXT)), t[f"c{CONTEXT}"]))
 
 
 def _log_ratios(counts: DataFrame) -> DataFrame:
-    """For every three characters: how much likelier the accepted model finds the third.
+    """For every stretch: how much likelier the accepted model finds its last character.
 
-    ``counts`` has at most one row for each three characters, with how often they were seen in
-    accepted and rejected URLs. Each context mixes its own counts with those of the next shorter
-    one, trusting its own the more, the fewer different characters followed it (Witten and Bell's
-    weights); the shortest falls back to equal chances.
+    ``counts`` has one row for each stretch, with how often it was seen in accepted and rejected
+    URLs. Each context mixes its own counts with those of the next shorter one, trusting its own
+    the more, the fewer different characters followed it (Witten and Bell's weights); the
+    shortest, of one character, falls back to equal chances.
     """
-    code = F.col("code")
-    parts = counts.select(
-        (code / (K * K)).cast("int").alias("a"), (code / K % K).cast("int").alias("b"), (code % K).alias("c"), "*"
-    )
-
-    def chance(n: str) -> Column:
-        def kinds(by: Window) -> Column:
-            return F.greatest(F.size(F.collect_set(F.when(F.col(n) > 0, F.col("c"))).over(by)), F.lit(1))
-
-        one, two = Window.partitionBy("b"), Window.partitionBy("a", "b")
-        short = (F.sum(n).over(Window.partitionBy("b", "c")) + kinds(one) / K) / (F.sum(n).over(one) + kinds(one))
-        return (F.col(n) + kinds(two) * short) / (F.sum(n).over(two) + kinds(two))
-
-    return parts.select("code", (F.log(chance("allow")) - F.log(chance("block"))).alias("ratio"))
+    known = None
+    for size in range(2, CONTEXT + 2):
+        # A context is followed by K different characters at most, so no window holds more rows.
+        by = Window.partitionBy(F.floor(F.col("code") / K))
+        level = counts.groupBy((F.col("code") % K**size).alias("code")).agg(*[F.sum(n).alias(n) for n in ("allow", "block")])
+        for n in ("allow", "block"):
+            kinds = F.greatest(F.count(F.when(F.col(n) > 0, 1)).over(by), F.lit(1))
+            level = level.withColumn(f"{n}_kinds", kinds).withColumn(f"{n}_all", F.sum(n).over(by))
+        if known is None:
+            level = level.withColumns({f"{n}_short": F.lit(1 / K) for n in ("allow", "block")})
+        else:
+            shorter = known.select(F.col("code").alias("end"), *[F.col(f"{n}_chance").alias(f"{n}_short") for n in ("allow", "block")])
+            level = level.withColumn("end", F.col("code") % K ** (size - 1)).join(shorter, "end")
+        chances = [
+            ((F.col(n) + F.col(f"{n}_kinds") * F.col(f"{n}_short")) / (F.col(f"{n}_all") + F.col(f"{n}_kinds"))).alias(f"{n}_chance")
+            for n in ("allow", "block")
+        ]
+        known = level.select("code", *chances)
+    return known.select("code", (F.log("allow_chance") - F.log("block_chance")).alias("ratio"))
 
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
@@ -95,18 +101,17 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     )
     rule, verdict = _rule_of(rules)
     judged = parsed.select("*", rule.alias("rule"), verdict.alias("ruled"), (F.pmod(F.hash("rest"), F.lit(5)) == 0).alias("held_out"))
-    codes = judged.withColumn("code", F.explode(_codes()))
+    rows = materialize(judged.withColumn("row", F.monotonically_increasing_id()))
+    codes = rows.select("row", "ruled", "held_out", F.explode(_codes()).alias("code"))
     taught = {v: F.count(F.when((F.col("ruled") == v) & ~F.col("held_out"), 1)).alias(v) for v in ("allow", "block")}
-    ratios = _log_ratios(codes.groupBy("code").agg(*taught.values()))  # at most K**3 rows
-
-    rows = judged.withColumn("row", F.monotonically_increasing_id())
-    keys = ["row", "page_id", "host", "path", "rule", "ruled", "held_out"]
-    scored = materialize(
-        rows.withColumn("code", F.explode_outer(_codes()))
-        .join(F.broadcast(ratios), "code", "left")
-        .groupBy(*keys)
-        .agg(F.avg("ratio").alias("score"))
-    )
+    counts = materialize(codes.groupBy("code").agg(F.count("*").alias("n"), *taught.values()))
+
+    # Stretches of a common host are in very many URLs.
+    share = counts.select(F.sum("n") / tasks(counts)).scalar()
+    ratios = split_hot_join(codes.select("row", "code"), _log_ratios(counts), "code", hot=counts.where(F.col("n") > share).select("code"))
+    # Decimals have the same sum in any order.
+    scores = ratios.groupBy("row").agg(F.avg(F.col("ratio").cast("decimal(18,12)")).cast("double").alias("score"))
+    scored = materialize(rows.join(scores, "row", "left").drop("row", "rest"))
     known = scored.where("held_out and score is not null and ruled is not null").groupBy("ruled")
     fit = {r["ruled"]: r for r in known.agg(F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).collect()}
     threshold = float("-inf")

@@ -201,15 +201,14 @@ def _marker(phrases: Phrases, last: bool):
                     if marks:
                         own = own | np.frombuffer(marks, bool)
                     ids = sorted(occurring.get(i, set()) | set(ids))
-                    text = data[offsets[i] : offsets[i + 1]].tobytes()
+                    text, given = data[offsets[i] : offsets[i + 1]].tobytes(), part.column("text")[i].is_valid
                     if not last:
-                        rows.append((text.decode(), own.tobytes(), ids))
+                        rows.append((text.decode() if given else None, own.tobytes(), ids))
                         continue
                     n = int(np.count_nonzero(own))
                     if n:
                         text = _cut(text, found.start[a:b] - offsets[i], found.end[a:b] - offsets[i], own)
                     sha = hashlib.sha256(",".join(ids).encode()).hexdigest()
-                    given = part.column("text")[i].is_valid
                     rows.append((int(b - a), n, len(ids), sha, n > 0, ids, text.decode() if given else None))
                 yield _batch([part.column("doc_id"), part.column("rest")], rows, RESULT if last else MARKED)
 

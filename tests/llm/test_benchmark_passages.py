@@ -46,6 +46,14 @@ def test_finds_every_window_in_one_or_several_passes(spark, odd_documents, monke
         assert sorted(got, key=str) == want
 
 
+def test_null_texts_stay_null_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PHRASE_BYTES", 10)
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, "one two three")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "never seen"), (2, "words here")], "item_id long, text string")
+    got = {r.doc_id: r.text for r in cut_benchmark_passages(docs, benchmark).collect()}
+    assert got == {1: None, 2: "", 3: "one two three"}
+
+
 def test_cuts_the_passage_and_keeps_the_rest(spark):
     docs = spark.createDataFrame([(1, "Keep this. One two three four! And this."), (2, "nothing")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "one TWO three, four")], "item_id long, text string")

@@ -171,7 +171,7 @@ def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10
         some = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == i) if parts > 1 else items
         phrases = Phrases([tuple(r) for r in some.collect()], size)
         last = i == parts - 1
-        found = found.mapInArrow(_marker(phrases, last), f"doc_id {kind}, rest {rest_kind}, {RESULT if last else MARKED}")
+        found = found.mapInArrow(_marker(phrases, last), f"doc_id {kind}, {RESULT if last else MARKED}, rest {rest_kind}")
     return found
 
 
@@ -229,4 +229,5 @@ TYPES = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_(), "bina
 def _batch(same: list[pa.Array], rows: list[tuple], schema: str) -> pa.RecordBatch:
     fields = [f.split() for f in schema.split(", ")]
     columns = [pa.array(c, TYPES[kind]) for c, (_, kind) in zip(zip(*rows, strict=True), fields, strict=True)]
-    return pa.RecordBatch.from_arrays([*same, *columns], ["doc_id", "rest", *(name for name, _ in fields)])
+    doc_id, rest = same
+    return pa.RecordBatch.from_arrays([doc_id, *columns, rest], ["doc_id", *(name for name, _ in fields), "rest"])

@@ -58,9 +58,13 @@ def slices(table: pa.Table | pa.RecordBatch, column: str = "text", limit: int =
 
 
 def rest_of(docs: DataFrame, text: str = "text") -> tuple[Column, str]:
-    """All columns but the text as one struct, ``rest``, and its type: they travel beside the text untouched."""
-    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("rest")
-    return rest, docs.select(rest).schema["rest"].dataType.simpleString()
+    """All columns but the text as one struct, ``rest``, and its type: they travel beside the text untouched.
+
+    Its fields may be null, whatever the input declares, as the results of Python functions always may.
+    """
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
+    kind = docs.select(rest.alias("rest")).schema["rest"].dataType.simpleString()
+    return rest.cast(kind).alias("rest"), kind
 
 
 def with_text(done: DataFrame, columns: list[str]) -> DataFrame:

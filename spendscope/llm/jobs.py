@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import decontamination, near_duplicates, packing, quality_rules, recompression, sharding, suffix_arrays, token_counts, url_filter
+from spendscope.llm import (
+    decontamination,
+    exact_duplicates,
+    near_duplicates,
+    packing,
+    quality_rules,
+    recompression,
+    sharding,
+    suffix_arrays,
+    token_counts,
+    url_filter,
+)
 
 #: Rules for web pages: the longest one that fits decides.
 URL_RULES = [
@@ -82,3 +93,8 @@ def decontaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     return near_duplicates.classes(table(spark, folder, "documents"), 0.8)
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the first one with the same text and how many have it."""
+    return exact_duplicates.equal_texts(table(spark, folder, "documents"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from spendscope.plans import cashback, dimensions, fraud, generate, load, models, offers, quality, reports, rfm, sketches, warehouse
+from spendscope.plans import cashback, deliveries, dimensions, fraud, generate, load, models, offers, quality, reports, rfm, sketches, warehouse
 from spendscope.plans.spend import Spend, spend_category_labels
 from spendscope.plans.spend import trailing_spend as _trailing_spend
 from spendscope.operators import layout
@@ -20,7 +20,7 @@ from spendscope.operators.joins import frequent_keys
 from spendscope.schema import ACCOUNTS, CUSTOMERS, DEFAULT_AS_OF, DEFAULT_RATE, FACT, SEED_PRODUCTS, TEXT_LENGTHS
 from spendscope.session import run_dir
 from spendscope.sources import csv_io
-from spendscope.sources.tables import Star, products_from_rows, read_table
+from spendscope.sources.tables import Star, products_from_rows, read_table, table_path
 
 
 def _spend(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, months: int = 12) -> Spend:
@@ -386,6 +386,22 @@ def upsert_loaded_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(FACT).parquet(target)
 
 
+def load_into_named_table(spark: SparkSession, folder: str, table: str | None = None, location: str | None = None) -> DataFrame:
+    """Load every received CSV file as a delivery of its own into the fact table ``table``; the load log.
+
+    The table starts from the given fact and lasts: repeat the call with the same name and only new files are
+    loaded. ``location`` is where its loads are written. Without a name, a table of its own is made for this run.
+    """
+    location = location or run_dir(spark, "load_into_named_table")
+    table = table or "fact_transactions_" + location.rsplit("-", 1)[-1]
+    fact = deliveries.fact_table(spark, table, location, table_path(folder, "fact_transactions"))
+    lines = read_table(spark, folder, "fact_csv_lines")
+    for name in sorted(r.file_name for r in lines.select("file_name").distinct().collect()):
+        deliveries.load_files(fact, lines.where(F.col("file_name") == name))
+    deliveries.load_files(fact, lines)
+    return deliveries.load_log(fact)
+
+
 # --- CSV export and layouts -------------------------------------------------------------
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from spendscope.operators.integrity import too_long, union_all
 from spendscope.schema import SCHEMAS, TEXT_LENGTHS
-from spendscope.session import is_complete, write_once
+from spendscope.session import finished_writes, write_once
 
 # Parents before children, so foreign keys always point at rows already stored.
 STAR_TABLES = ("dim_products", "dim_customers", "dim_accounts", "fact_transactions")
@@ -85,13 +85,12 @@ def append_by_name(
     declared = spark.table(table).schema
     checked = conform_by_name(batch, declared, lengths)
     outcome = F.when(F.col("reason").isNull(), "append").otherwise("held_back")
-    write_once(checked.withColumn("outcome", outcome), staging, partition_by=["outcome"])
-    staged = spark.read.parquet(staging)
+    staged = spark.read.parquet(write_once(checked.withColumn("outcome", outcome), staging, partition_by=["outcome"]))
     passing = staged.where(F.col("outcome") == "append").select(
         *[F.col(f.name).cast(f.dataType) for f in declared.fields]
     )
     done = f"{staging.rstrip('/')}-appended"
-    if not is_complete(spark, done):
+    if not finished_writes(spark, done):
         passing.write.insertInto(table)
         write_once(spark.range(0), done)
     return staged

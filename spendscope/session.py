@@ -64,34 +64,40 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` committed (its success marker exists)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, not a single file."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())
 
 
-def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet to a new folder at ``path``, once.
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as Parquet under ``path``, once; returns the folder that holds it.
 
-    For steps whose output is a pure function of their inputs: when a rerun
-    finds a committed write at ``path`` it keeps it. A write that stopped before
-    its commit left only hidden temporary files, so the rerun writes beside them.
-    Nothing is ever removed; a folder that a stop during the commit left with
-    part of the rows makes the write fail loudly.
+    For steps whose output is a pure function of their inputs: when a rerun finds a finished
+    write under ``path`` it keeps it. Every attempt has a folder of its own, so one that
+    stopped at any point, its commit included, is never read and never in the way.
     """
     spark = df.sparkSession
-    if is_complete(spark, path):
-        return
-    if path_exists(spark, path) and _has_files(spark, path):
-        raise FileExistsError(f"{path} holds part of an earlier write; name a new folder")
-    w = df.write.mode("append")
+    if done := finished_writes(spark, path):
+        return done[0]
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    w.parquet(f"{path.rstrip('/')}/attempt={uuid.uuid4().hex}")
+    return finished_writes(spark, path)[0]
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    """True when readers would see anything in the folder at ``path``."""
+def finished_writes(spark: SparkSession, path: str) -> list[str]:
+    """For every folder that fits ``path`` (which may hold ``*``), what ``write_once`` finished there."""
     sc = spark.sparkContext
-    p = sc._jvm.org.apache.hadoop.fs.Path(path)
-    names = (s.getPath().getName() for s in p.getFileSystem(sc._jsc.hadoopConfiguration()).listStatus(p))
-    return any(not n.startswith(("_", ".")) for n in names)
+    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    attempts = sorted(f.getPath().getParent().toString() for f in found)
+    return list({a.rpartition("/")[0]: a for a in reversed(attempts)}.values())[::-1]
+
+
+def read_writes(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """All finished writes in the folders ``key=...`` of ``folder`` as one table with the column ``key``."""
+    found = finished_writes(spark, f"{folder.rstrip('/')}/{key}=*")
+    return spark.read.option("basePath", folder).parquet(*found).drop("attempt")

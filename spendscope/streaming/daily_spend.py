@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendscope.functions.columns import is_approved, merchant_trim, spend_category
 from spendscope.schema import FACT, TOTAL
-from spendscope.session import write_once
+from spendscope.session import read_writes, write_once
 
 
 def daily_category_spend(stream: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def start_daily_category_spend(
 
 def latest_result(spark: SparkSession, output: str) -> DataFrame:
     """The aggregate as of the last committed micro-batch."""
-    published = spark.read.parquet(output)
+    published = read_writes(spark, output, "epoch")
     last = published.agg(F.max("epoch")).first()[0]
     return published.where(F.col("epoch") == last).drop("epoch")
 

@@ -49,12 +49,15 @@ def test_long_fields_get_a_reason(spark):
     assert reasons == ["length:merchant_code_description"] * 2 + ["field_count"]
 
 
-def test_a_write_that_stopped_before_its_commit_is_made_again(spark):
+def test_a_write_that_stopped_anywhere_is_made_again(spark):
+    """Made up for the test: one attempt that stopped before its commit, one that stopped within it."""
     path = run_dir(spark, "stopped")[len("file:") :]
-    os.makedirs(f"{path}/_temporary/0/task_1")
-    write_once(spark.range(10), path)
-    write_once(spark.range(10), path)
-    assert spark.read.parquet(path).count() == 10
+    os.makedirs(f"{path}/attempt=a/_temporary/0/task_1")
+    spark.range(3).write.parquet(f"{path}/attempt=b")
+    os.rename(f"{path}/attempt=b/_SUCCESS", f"{path}/attempt=b/_not_yet")
+    first = write_once(spark.range(10), path)
+    assert write_once(spark.range(11), path) == first
+    assert spark.read.parquet(first).count() == 10
 
 
 def test_a_repeated_append_adds_nothing(spark):

@@ -12,7 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from spendscope.plans import cashback, deliveries, dimensions, fraud, generate, load, models, offers, quality, reports, rfm, sketches, warehouse
+from spendscope.plans import (
+    cashback,
+    cleaning,
+    deliveries,
+    dimensions,
+    fraud,
+    generate,
+    lapse,
+    load,
+    models,
+    offers,
+    portfolio,
+    quality,
+    reports,
+    rfm,
+    sketches,
+    warehouse,
+)
 from spendscope.plans.spend import Spend, spend_category_labels
 from spendscope.plans.spend import trailing_spend as _trailing_spend
 from spendscope.operators import layout
@@ -499,6 +516,40 @@ def populate_fact_transactions(spark: SparkSession, folder: str, rows: int = 800
     )
 
 
+def generate_portfolio(
+    spark: SparkSession,
+    folder: str,
+    customers: int = 30_000,
+    rows: int = 800_000,
+    seed: str = generate.SEED,
+    now: str = "2026-01-24 00:00:00",
+    target: str | None = None,
+) -> DataFrame:
+    """A complete synthetic portfolio in a chosen size, its four tables published together; one row per account."""
+    target = target or run_dir(spark, "generate_portfolio")
+    made = portfolio.write_portfolio(spark, read_table(spark, folder, "dim_products"), target, customers, rows, seed, now)
+    return portfolio.portfolio_accounts(spark, made, rows)
+
+
+# --- customers ---------------------------------------------------------------------------
+
+
+def clean_customers(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The customers with one spelling per label and only valid values; writes them and the dropped values."""
+    out = run_dir(spark, "clean_customers")
+    cleaned = cleaning.clean_customers(read_table(spark, folder, "dim_customers"), as_of)
+    cleaned.write.parquet(f"{out}/with_given")
+    cleaned = spark.read.parquet(f"{out}/with_given")
+    cleaning.dropped_values(cleaned).write.parquet(f"{out}/dropped_values")
+    cleaned.select(*CUSTOMERS.fieldNames()).write.parquet(f"{out}/dim_customers")
+    return cleaned.drop("given")
+
+
+def lapse_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each active customer is to stop buying in the next 90 days, now and on a past date."""
+    return lapse.lapse_prediction(_spend(spark, folder))
+
+
 # --- sketches and models -----------------------------------------------------------------
 
 

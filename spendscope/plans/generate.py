@@ -149,9 +149,11 @@ def transactions_fixed(
     Fails when ``stride`` and the account count A share a factor (some
     accounts would get no rows and others twice their share). Block and parity
     of the date come from one hash g = h(account_number || n): even blocks use
-    days 0-13, odd blocks days 15-29.
+    days 0-13, odd blocks days 15-29. An account without a number is hashed by its id.
     """
-    numbered = number_rows(owned(accounts, customers), ["account_id"], out="_idx")
+    numbered = number_rows(owned(accounts, customers), ["account_id"], out="_idx").withColumn(
+        "account_number", F.coalesce("account_number", "account_id")
+    )
     a = numbered.count()
     if a == 0:
         raise ValueError("no accounts with a known customer to deal rows to")
@@ -220,17 +222,12 @@ def populate_fact(
     )
     if key_violations(generated, "fact_transactions", "id").limit(1).count():
         raise ValueError("generated ids are not unique and non-null")
-    bad_accounts = orphan_values(generated, "account_id", accounts, "account_id").withColumn("_check", F.lit("foreign_key:account_id"))
-    bad_products = orphan_values(generated, "product_code", products, "product_code").withColumn("_check", F.lit("foreign_key:product_code"))
-    flagged = (
-        generated.join(bad_accounts, generated["account_id"] == bad_accounts["_fk"], "left")
-        .drop("_fk")
-        .withColumnRenamed("_check", "_check_a")
-        .join(bad_products, F.col("product_code") == bad_products["_fk"], "left")
-        .drop("_fk")
-        .withColumn("check_name", F.coalesce("_check_a", "_check"))
-        .drop("_check_a", "_check")
+    # Every row has its account's id and product, so the foreign keys are checked on the accounts and the
+    # few unknown product codes travel to the rows.
+    unknown = orphan_values(accounts, "product_code", products, "product_code").select(
+        F.col("_fk").alias("product_code"), F.lit("foreign_key:product_code").alias("check_name")
     )
+    flagged = materialize(generated.join(unknown, "product_code", "left"))
     flagged.where(F.col("check_name").isNotNull()).write.parquet(quarantine)
     write_by_month(flagged.where(F.col("check_name").isNull()).select(*columns), target)
     return spark.read.parquet(target).select(*columns)

@@ -8,19 +8,23 @@ back, so the caller can check the written data itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import secrets
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.plans import (
     cashback,
     cleaning,
+    cycles,
     deliveries,
     dimensions,
     fraud,
     generate,
+    intervals,
     lapse,
     load,
+    masking,
     models,
     offers,
     portfolio,
@@ -116,6 +120,13 @@ def portfolio_by_product(
     return cashback.portfolio_by_product(cashback.Portfolio(spend), star.products, rate)
 
 
+def cannibalization_intervals(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, rate: str = DEFAULT_RATE, seed: str = "intervals"
+) -> DataFrame:
+    """The amounts of the cannibalization report, each with a 95% interval."""
+    return intervals.cannibalization_intervals(cashback.Portfolio(_spend(spark, folder, as_of)), rate, seed)
+
+
 # --- planning an offer, screening for fraud ---------------------------------------------
 
 
@@ -531,6 +542,46 @@ def generate_portfolio(
     return portfolio.portfolio_accounts(spark, made, rows)
 
 
+# --- load cycles ---------------------------------------------------------------------------
+
+
+def publish_load_cycles(spark: SparkSession, folder: str, table: str | None = None, location: str | None = None) -> DataFrame:
+    """Check each load cycle against what is already published and publish it whole or not at all; one row per cycle.
+
+    With the same ``table`` and ``location``, a later call handles new cycles only.
+    """
+    star = Star.read(spark, folder)
+    location = location or run_dir(spark, "publish_load_cycles")
+    table = table or "published_" + location.rsplit("-", 1)[-1]
+    return cycles.publish_cycles(spark, table, location, star.fact, star.accounts, star.products)
+
+
+def refresh_baseline_spend(spark: SparkSession, folder: str, table: str | None = None, location: str | None = None) -> DataFrame:
+    """The baseline spend report after every load cycle, each edition from the new rows and kept sums.
+
+    With the same ``table`` and ``location``, a later call handles new cycles only.
+    """
+    star = Star.read(spark, folder)
+    location = location or run_dir(spark, "refresh_baseline_spend")
+    table = table or "baseline_" + location.rsplit("-", 1)[-1]
+    return cycles.refresh_baseline(spark, table, location, star.fact, star.accounts, star.customers)
+
+
+# --- sharing ---------------------------------------------------------------------------------
+
+
+def share_masked_portfolio(spark: SparkSession, folder: str, key: str | None = None, target: str | None = None) -> DataFrame:
+    """Write masked copies of all four tables; one row per transaction of the copy, joined to its owner by token.
+
+    Tokens depend on the secret ``key``, which is written nowhere. Without one, this run makes its own and forgets it.
+    """
+    star, key = Star.read(spark, folder), key or secrets.token_hex(32)
+    target = target or run_dir(spark, "share_masked_portfolio")
+    for name, table in (("dim_products", star.products), ("dim_customers", star.customers), ("dim_accounts", star.accounts), ("fact_transactions", star.fact)):
+        masking.masked(table, key).write.parquet(table_path(target, name))
+    return masking.fact_with_owners(Star.read(spark, target))
+
+
 # --- customers ---------------------------------------------------------------------------
 
 

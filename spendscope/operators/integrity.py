@@ -48,6 +48,17 @@ def orphan_values(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> Data
     return values.join(keys, "_fk", "left_anti")
 
 
+def with_match(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """``rows`` left-joined to the written table ``few`` (unique on ``key``).
+
+    Few keys travel to the rows, which stay where they are, however often a value repeats; with many keys rows
+    are shuffled and frequent values split.
+    """
+    if few.count() <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(few), key, "left")
+    return split_hot_join(rows, few, key, "left")
+
+
 def orphan_rows(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Rows of ``child`` whose non-null ``fk`` has no parent (a null child key passes).
 

@@ -95,7 +95,7 @@ class LoggedTable:
 
         Fails if another load has taken the number since this one began.
         """
-        held = F.create_map(*[F.lit(x) for pair in paths.items() for x in pair])
+        held = F.create_map(*[F.lit(x) for pair in paths.items() for x in pair]).cast(PATHS.dataType)
         log = f"{self.new_folder()}/log"
         entries.select(*[F.col(f.name).cast(f.dataType) for f in self.entry.fields], held.alias("paths")).coalesce(1).write.parquet(log)
         self._add(f"{self.name}_loads", load_no, log)

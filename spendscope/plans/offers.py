@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.functions.columns import month_start, ratio6, spend_category
+from spendscope.functions.columns import cents, month_start, ratio6, spend_category
 from spendscope.functions.hashing import hash32, uuid_from
 from spendscope.operators.ranking import number_rows
 from spendscope.plans.spend import SPEND_ROWS_SQL, Spend
-from spendscope.schema import DEFAULT_AS_OF, TOTAL
+from spendscope.schema import DEFAULT_AS_OF, DEFAULT_RATE, ELIGIBLE_CATEGORIES, TOTAL
 from spendscope.session import materialize
 
 
@@ -67,6 +69,48 @@ def offer_test_groups(segments: DataFrame, heavy: DataFrame, seed: str) -> DataF
     return dealt.select("customer_id", "segment", "heavy", "eligible_spend", group.alias("test_group"))
 
 
+def incremental_spend(
+    spend: Spend, groups: DataFrame, heavy: DataFrame, start: str, end: str, rate: str = DEFAULT_RATE
+) -> DataFrame:
+    """How much more customers with an offer came to spend than a control group, apart for those who spent heavily before.
+
+    ``groups`` has every customer with ``offered``; ``heavy`` tells the heavy spenders just before ``start``. A customer's change in a
+    category is their spend from ``start`` to ``end`` minus that in as many days before. One row per category and heavy value that
+    customers have: the customers of both groups, ``uplift`` (the difference of their mean changes) with its standard error,
+    ``incremental_spend`` (the uplift over all customers with the offer) and ``cashback_cost``. Figures that need more customers are null.
+    """
+    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    before = F.date_sub(first, F.datediff(last, first) + 1)
+    every = Spend(spend.fact.where(F.col("trnx_date").between(before, last)), spend.accounts, spend.customers, windowed=False, dedupe=spend.dedupe)
+    rows = every.rows().where(F.col("category").isin(*ELIGIBLE_CATEGORIES)).withColumn("during", F.col("trnx_date") >= first)
+    sums = every.by_account("category", "during", rows=rows).groupBy("customer_id", "category").agg(
+        F.sum(F.when(F.col("during"), F.col("spend")).otherwise(0)).alias("during"), F.sum("spend").alias("both")
+    )
+    known = groups.join(heavy.select("customer_id", "heavy"), "customer_id", "left").withColumn("heavy", F.coalesce("heavy", F.lit(False)))
+    each = known.withColumn("category", F.explode(F.array(*map(F.lit, ELIGIBLE_CATEGORIES)))).join(sums, ["customer_id", "category"], "left")
+    during = F.coalesce("during", F.lit(0))
+    change = (2 * during - F.coalesce("both", F.lit(0))).cast("double")
+    offered, control = F.col("offered"), ~F.col("offered")
+    found = each.groupBy("category", "heavy").agg(
+        F.count_if(offered).alias("offer_customers"),
+        F.count_if(control).alias("control_customers"),
+        (F.avg(F.when(offered, change)) - F.avg(F.when(control, change))).alias("uplift"),
+        *[F.var_samp(F.when(group, change)).alias(name) for group, name in ((offered, "_vo"), (control, "_vc"))],
+        F.sum(F.when(offered, during)).alias("_spend"),
+    )
+    error = F.sqrt(F.col("_vo") / F.col("offer_customers") + F.col("_vc") / F.col("control_customers"))
+    return found.select(
+        "category",
+        "heavy",
+        "offer_customers",
+        "control_customers",
+        F.round("uplift", 6).alias("uplift"),
+        F.round(error, 6).alias("standard_error"),
+        F.round(F.col("uplift") * F.col("offer_customers"), 6).alias("incremental_spend"),
+        cents(F.lit(Decimal(rate)) * F.coalesce("_spend", F.lit(0))).alias("cashback_cost"),
+    )
+
+
 def spend_restatements(spend: Spend) -> DataFrame:
     """Per month and load cycle: what the cycle added to the month's spend, and how complete that made it."""
     dated = Spend(spend.fact, spend.accounts, spend.customers, windowed=False, dedupe=spend.dedupe)

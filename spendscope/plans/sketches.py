@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from spendscope.functions.columns import is_approved, merchant_trim, month_start, spend_category
 from spendscope.plans.spend import Spend
 
-# log2 of HLL buckets: 2^12 buckets give about 1.6% relative standard error.
-HLL_LG_K = 12
+# log2 of HLL buckets: 2^14 buckets give about 0.8% relative standard error, so 5% is out of reach.
+HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most n / ACCURACY.
 QUANTILE_ACCURACY = 10_000
 

@@ -34,7 +34,7 @@ def deal(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, in
     size = F.octet_length("text")
     total = docs.agg(F.sum(size)).first()[0] or 0
     n = max(1, math.ceil(total / block_bytes))
-    block = F.pmod(F.xxhash64("doc_id", size), F.lit(n)).cast("int")
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int")
     return docs.select("doc_id", "text", rest_of(docs)[0], block.alias("block")), n
 
 

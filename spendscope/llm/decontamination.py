@@ -27,6 +27,9 @@ SLICE_BYTES = 6_000_000
 #: Benchmark text that travels to the tasks at once; a larger benchmark takes several passes.
 PHRASE_BYTES = 32_000_000
 
+#: Windows that are searched at once.
+WINDOWS = 200_000
+
 #: The index keeps the position of every so many words.
 SAMPLED = 8
 
@@ -91,26 +94,27 @@ def _suffixes(text: np.ndarray) -> np.ndarray:
 
 
 class Phrases:
-    """The different windows of all benchmark items, as numbers of the benchmark's words."""
+    """All windows of benchmark items, kept as the items' words and where each window begins in them."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], size: int) -> None:
         data, offsets = flat(pa.array([t for _, t in items], pa.string()))
         found = words(LOWER[data], offsets, ALPHANUMERIC)
         self.names = np.unique(found.name)
-        number = np.searchsorted(self.names, found.name) + 1
-        ends = np.searchsorted(found.doc, np.arange(len(items) + 1))
-        windows: dict[tuple[int, ...], set[int]] = {}
-        for item, (a, b) in enumerate(zip(ends, ends[1:], strict=False)):
-            own = tuple(number[a:b].tolist())
-            for i in range(max(1, len(own) - size + 1) if own else 0):
-                windows.setdefault(own[i : i + size], set()).add(item)
-        self.length = np.array([len(w) for w in windows], np.int64)
-        self.rows = np.zeros((len(windows), size), np.int64)
-        for i, w in enumerate(windows):
-            self.rows[i, size - len(w) :] = w
-        self.items = list(windows.values())
+        self.words = (np.searchsorted(self.names, found.name) + 1).astype(np.int32)
+        held = np.bincount(found.doc, minlength=len(items))
+        windows = np.where(held > 0, np.maximum(held - size + 1, 1), 0)
+        self.item = np.repeat(np.arange(len(items), dtype=np.int32), windows)
+        nth = np.arange(len(self.item)) - np.repeat(np.cumsum(windows) - windows, windows)
+        self.start = (np.repeat(np.cumsum(held) - held, windows) + nth).astype(np.int32)
+        self.length = np.minimum(held, size).astype(np.int16)[self.item]
+        self.size = size
         self.ids = [i for i, _ in items]
 
+    def rows(self, begin: int, end: int) -> np.ndarray:
+        """The words of some windows; shorter ones fill their rows from the right."""
+        place = np.arange(self.size) - (self.size - self.length[begin:end, None])
+        return np.where(place >= 0, self.words[np.maximum(self.start[begin:end, None] + place, 0)], 0)
+
     def number(self, name: np.ndarray) -> np.ndarray:
         """The benchmark's number of each word, 0 for words that it doesn't have."""
         if not len(self.names):
@@ -121,7 +125,7 @@ class Phrases:
     def occurrences(self, number: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The window and the first word of everything that occurs in the documents."""
         none = np.zeros(0, np.int64)
-        if not len(self.rows) or not len(number):
+        if not len(self.start) or not len(number):
             return none, none
         # Only stretches of benchmark words that are long enough for a window can hold one.
         part = np.concatenate([[True], (doc[1:] != doc[:-1]) | (number[1:] == 0) | (number[:-1] == 0)])
@@ -136,11 +140,15 @@ class Phrases:
         text = number[np.minimum(source, len(number) - 1)]
         text[begin + size - 1] = 0
         index = FMIndex(text, len(self.names) + 1)
-        low, high = index.search(self.rows, self.length)
-        n = high - low
-        window = np.repeat(np.arange(len(n)), n)
-        place = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return window, source[index.locate(place)]
+        windows, places = [none], [none]
+        for i in range(0, len(self.start), WINDOWS):
+            low, high = index.search(self.rows(i, i + WINDOWS), self.length[i : i + WINDOWS])
+            hit = np.flatnonzero(high > low)
+            low, n = low[hit], (high - low)[hit]
+            place = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+            windows.append(np.repeat(hit + i, n))
+            places.append(source[index.locate(place)])
+        return np.concatenate(windows), np.concatenate(places)
 
 
 MARKED = "text string, hit binary, items array<string>"
@@ -191,8 +199,7 @@ def _marker(phrases: Phrases, last: bool):
                 ends = np.searchsorted(found.doc, np.arange(len(part) + 1))
                 occurring: dict[int, set[str]] = {}
                 for doc, w in set(zip(found.doc[at].tolist(), window.tolist(), strict=True)):
-                    ids = {phrases.ids[x] for x in phrases.items[w]}
-                    occurring.setdefault(doc, set()).update(ids - {None})
+                    occurring.setdefault(doc, set()).update({phrases.ids[phrases.item[w]]} - {None})
                 rows = []
                 earlier = zip(part.column("hit").to_pylist(), part.column("items").to_pylist(), strict=True)
                 for i, (marks, ids) in enumerate(earlier):

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from spendscope.llm.token_counts import byte_letters
 from spendscope.session import materialize
 
-#: Words whose ids a Python worker remembers; a full memory starts anew.
-REMEMBERED = 500_000
+#: Words whose ids a Python worker remembers, and their longest; a full memory starts anew.
+REMEMBERED, LONGEST = 500_000, 64
 
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -43,7 +43,9 @@ class PieceIds(dict):
         written = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
         if len(self) >= REMEMBERED:
             self.clear()
-        out = self[piece] = b"".join([t.id.to_bytes(4, "little") for t in self.merge(written)])
+        out = b"".join([t.id.to_bytes(4, "little") for t in self.merge(written)])
+        if len(written) <= LONGEST:
+            self[piece] = out
         return out
 
 
@@ -73,7 +75,8 @@ class WordIds(dict):
             found = b"".join([i.to_bytes(4, "little") for i in encoded])
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = found
+        if len(word) <= LONGEST:
+            self[word] = found
         return found
 
 

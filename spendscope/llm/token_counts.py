@@ -23,8 +23,8 @@ PIECES = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
-#: Merged pieces remembered by a Python worker; a full memory starts anew.
-REMEMBERED = 400_000
+#: Merged pieces remembered by a Python worker, and their longest; a full memory starts anew.
+REMEMBERED, LONGEST = 400_000, 64
 
 
 def byte_letters() -> dict[int, str]:
@@ -54,7 +54,7 @@ class PieceCounts(dict):
     def __missing__(self, piece: str) -> int:
         written = piece.encode().decode("latin-1").translate(self.letters)
         n = len(self.model.tokenize(written))
-        if len(self) < self.whole + REMEMBERED:
+        if len(written) <= LONGEST and len(self) < self.whole + REMEMBERED:
             self[piece] = n
         return n
 

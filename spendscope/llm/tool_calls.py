@@ -80,7 +80,7 @@ def problem(value: object, schema: dict, at: str = "arguments") -> str | None:
 
 
 def _read(calls: DataFrame, tools: dict[str, dict]) -> DataFrame:
-    """Parse every call's arguments: canonical text, first problem, calls it needs."""
+    """Parse every call's arguments: canonical text (or the given one if it isn't JSON), first problem, calls it needs."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,7 +93,7 @@ def _read(calls: DataFrame, tools: dict[str, dict]) -> DataFrame:
                     found = problem(value, tools[name]) if name in tools else "unknown tool"
                     rows.append((written, found, sorted(set(needed(value)))))
                 except (ValueError, RecursionError):
-                    rows.append((None, "arguments: not JSON", []))
+                    rows.append((text, "arguments: not JSON", []))
             written, found, needs = zip(*rows, strict=True) if rows else ([], [], [])
             yield pa.RecordBatch.from_arrays(
                 [
@@ -143,8 +143,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
     the JSON schema of its arguments. Other columns are ignored.
 
     One row per call: ``conv_id``, ``step``, ``turn``, ``call_id``, ``name``, ``problem`` (the first of:
-    null or repeated identifier, arguments that don't fit, needs that can't be met, no result) and
-    ``message``, the JSON text of a call without problems. Sorted by step, turn and call_id, a conversation's calls
+    null or repeated identifier, arguments that don't fit, needs that can't be met, no result),
+    ``arguments``, as canonical JSON if they are JSON, and ``message``, the canonical JSON of a call without problems. Sorted by step, turn and call_id, a conversation's calls
     stand after all that they need. A repeated result counts once, the earliest by turn and content. Calls
     that repeat an identifier within a conversation all have a problem. Results without a call are
     left out. Empty tables give no rows.
@@ -170,17 +170,24 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
         .when(F.col("found").isNull(), "needs a call that is missing or waits for this one")
         .when(F.col("result.content").isNull(), "no result")
     )
-    quoted = {c: F.regexp_extract(F.to_json(F.struct(F.col(v).cast("string").alias("v"))), r"(?s)^\{\"v\":(.*)\}$", 1) for c, v in (("id", "call_id"), ("name", "name"), ("result", "result.content"))}
-    message = F.concat(
-        F.lit('{"arguments":'), "arguments", F.lit(',"id":'), quoted["id"], F.lit(',"name":'), quoted["name"],
-        F.lit(',"result":'), quoted["result"], F.lit("}"),
+    kinds = {c: read.schema[c].dataType.simpleString() for c in ("conv_id", "turn", "call_id", "name")}
+    out = linked.withColumn("problem", why).select(
+        "conv_id", F.col("found").alias("step"), "turn", "call_id", "name", "problem", "arguments", F.col("result.content").alias("result")
     )
-    return linked.withColumn("problem", why).select(
-        "conv_id",
-        F.col("found").alias("step"),
-        "turn",
-        "call_id",
-        "name",
-        "problem",
-        F.when(F.col("problem").isNull(), message).alias("message"),
+    schema = (
+        f"conv_id {kinds['conv_id']}, step int, turn {kinds['turn']}, call_id {kinds['call_id']}, name {kinds['name']}, "
+        "problem string, arguments string, message string"
     )
+    return out.mapInArrow(_write, schema)
+
+
+def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the messages of calls without problems together; their arguments are canonical already."""
+    for batch in batches:
+        columns = [batch.column(c).to_pylist() for c in ("problem", "arguments", "call_id", "name", "result")]
+        messages = [
+            None if why else f'{{"arguments":{given},"id":{canonical(str(i))},"name":{canonical(name)},"result":{canonical(result)}}}'
+            for why, given, i, name, result in zip(*columns, strict=True)
+        ]
+        same = [c for c in batch.schema.names if c != "result"]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in same), pa.array(messages, pa.string())], [*same, "message"])

@@ -72,3 +72,13 @@ def test_index_counts_and_locates():
     for phrase, a, b in zip(phrases, low, high, strict=True):
         want = [i for i in range(498) if (text[i : i + 3] == phrase).all()]
         assert sorted(index.locate(np.arange(a, b)).tolist()) == want
+
+
+def test_windows_take_few_bytes():
+    """Made up for the test: items whose windows take far more room one by one than as words and places."""
+    rng = np.random.default_rng(1)
+    items = [(str(i), " ".join(map(str, rng.integers(0, 10**6, 200)))) for i in range(500)]
+    phrases = decontamination.Phrases(items, 10)
+    arrays = [x for x in vars(phrases).values() if isinstance(x, np.ndarray)]
+    assert len(phrases.start) == 500 * 191
+    assert sum(x.nbytes for x in arrays) < 4 * sum(len(t) for _, t in items)

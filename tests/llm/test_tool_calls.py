@@ -2,7 +2,7 @@
 
 import json
 
-from spendscope.llm.tool_calls import link_tool_calls
+from spendscope.llm.tool_calls import canonical, link_tool_calls
 
 TOOLS = {
     "look": {"type": "object", "required": ["at"], "properties": {"at": {"type": ["string", "integer"]}, "n": {"maximum": 3}}},
@@ -69,5 +69,15 @@ def test_calls_are_linked_ordered_and_validated(spark):
     assert json.loads(got[2, "first"].message)["result"] == ""
 
 
+def test_every_message_is_its_own_canonical_form(spark):
+    """Control characters, quotes and characters beyond ASCII, as text and as identifiers."""
+    odd = "\x1f\x7f\u2028\"\\/é𝄞\t\0"
+    calls = spark.createDataFrame([(1, 0, odd, "note", json.dumps({"tags": [odd]}), 7, "own")], CALLS)
+    (got,) = link_tool_calls(calls, spark.createDataFrame([(1, 1, odd, odd, 1)], RESULTS), TOOLS).collect()
+    message = json.loads(got.message)
+    assert message == {"arguments": {"tags": [odd]}, "id": odd, "name": "note", "result": odd}
+    assert got.message == canonical(message) and got.arguments == canonical(message["arguments"])
+
+
 def test_empty_tables_give_no_rows(spark):
     assert link_tool_calls(spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS), TOOLS).count() == 0

@@ -187,21 +187,24 @@ def components(links: DataFrame) -> DataFrame:
     """The smallest member of each connected group, for all members but itself: (doc_id, class_id).
 
     Each round, all larger neighbours of a member, and then all smaller ones, are tied to the smallest neighbour, until
-    nothing changes. The number of links never grows.
+    every member is tied to the smallest of its group alone. The number of links never grows.
     """
     links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
-    state = None
-    while True:
+    while not _settled(links):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         links = materialize(small.where("a != b").distinct())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return links.toDF("doc_id", "class_id")
-        state = now
+    return links.toDF("doc_id", "class_id")
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether every member has one link, to a member that has none."""
+    if not links.groupBy("a").count().where("count > 1").isEmpty():
+        return False
+    return links.join(links.select(F.col("b").alias("a")).distinct(), "a", "left_semi").isEmpty()
 
 
 def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

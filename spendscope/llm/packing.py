@@ -29,6 +29,9 @@ from spendscope.session import materialize
 #: Words whose ids a Python worker remembers, and their longest; a full memory starts anew.
 REMEMBERED, LONGEST = 500_000, 64
 
+#: Words that it may still remember after a task.
+KEPT = 100_000
+
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
@@ -60,7 +63,8 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.ids = PieceIds(self.tokenizer).__getitem__
+        self.known = PieceIds(self.tokenizer)
+        self.ids = self.known.__getitem__
         self.pieces = regex.compile(PIECES).findall
         self.plain = regex.compile(r"[\x21-\x7e\xa1-\xac\xae-įı-ſ]+").fullmatch
 
@@ -80,6 +84,13 @@ class WordIds(dict):
         return found
 
 
+    def forget(self) -> None:
+        """Free what a large task has filled: the worker may go on with other work."""
+        for known in (self, self.known):
+            if len(known) > KEPT:
+                known.clear()
+
+
 _ids: dict[str, WordIds] = {}
 
 
@@ -108,6 +119,7 @@ def cut_documents(docs: DataFrame, definition: str, capacity: int, end_id: int,
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
             which, *rest = map(pa.array, columns, kinds)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(which), *rest], NAMES)
+        _ids[definition].forget()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

@@ -80,7 +80,9 @@ def append_by_name(
     """Append ``batch`` to catalog ``table`` by column name; return the staged rows with ``outcome``.
 
     ``outcome`` is ``append`` or ``held_back``; held-back rows keep their ``reason``. A repeated call with
-    the same ``staging`` appends nothing more.
+    the same ``staging`` appends only what is missing: nothing after a finished call, and after one that stopped
+    anywhere, its commit included, the rows that didn't arrive. Complete a stopped append before the next one to
+    the same table begins.
     """
     declared = spark.table(table).schema
     checked = conform_by_name(batch, declared, lengths)
@@ -91,11 +93,25 @@ def append_by_name(
     )
     done = f"{staging.rstrip('/')}-appended"
     if not finished_writes(spark, done):
-        passing.write.insertInto(table)
+        _missing(spark, passing, table, f"{staging.rstrip('/')}-before").write.insertInto(table)
         write_once(spark.range(0), done)
     return staged
 
 
+def _missing(spark: SparkSession, rows: DataFrame, table: str, before: str) -> DataFrame:
+    """Those ``rows`` that aren't in files that ``table`` gained since its files were first listed at ``before``.
+
+    A first attempt compares nothing, and a later one reads only what an earlier attempt wrote.
+    """
+    spark.catalog.refreshTable(table)
+    files = spark.table(table).inputFiles()
+    listed = write_once(spark.createDataFrame([(f,) for f in files], "file string"), before)
+    new = set(files) - {r.file for r in spark.read.parquet(listed).collect()}
+    if not new:
+        return rows
+    return rows.exceptAll(spark.read.schema(rows.schema).parquet(*sorted(new)))
+
+
 def load_star(spark: SparkSession, tables: dict[str, DataFrame], namespace: str, location: str) -> DataFrame:
     """Create the typed star in ``namespace`` and append ``tables`` to it, parents first.
 

@@ -2,9 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendscope.operators.joins import frequent_keys, split_hot_join
+from spendscope.plans import warehouse
 from spendscope.plans.warehouse import append_by_name
 from spendscope.session import run_dir, write_once
 from spendscope.sources.csv_io import write_csv
@@ -69,6 +71,34 @@ def test_a_repeated_append_adds_nothing(spark):
     spark.sql("DROP TABLE repeated_append")
 
 
+def test_an_append_that_stopped_within_its_commit_is_completed(spark, monkeypatch):
+    """Made up for the test: the append stops before its marker, and one of its files never arrived."""
+    base = run_dir(spark, "append")[len("file:") :]
+    spark.sql(f"CREATE TABLE stopped_append (id BIGINT, name STRING) USING parquet LOCATION '{base}/table'")
+    spark.sql("INSERT INTO stopped_append VALUES (1, 'a'), (1, 'a')")
+    batch = spark.range(0, 40, numPartitions=4).selectExpr("id div 4 as id", "if(id < 8, 'a', null) as name")
+    write = warehouse.write_once
+
+    def stop(df, path, **options):
+        if path.endswith("-appended"):
+            raise KeyboardInterrupt
+        return write(df, path, **options)
+
+    before = set(os.listdir(f"{base}/table"))
+    monkeypatch.setattr(warehouse, "write_once", stop)
+    with pytest.raises(KeyboardInterrupt):
+        append_by_name(spark, batch, "stopped_append", {}, f"{base}/staging")
+    monkeypatch.undo()
+    part = sorted(f for f in set(os.listdir(f"{base}/table")) - before if f.startswith("part-"))[0]
+    os.rename(f"{base}/table/{part}", f"{base}/{part}")
+    for _ in range(2):
+        append_by_name(spark, batch, "stopped_append", {}, f"{base}/staging")
+        spark.catalog.refreshTable("stopped_append")
+        got = sorted((r.id, r.name or "") for r in spark.table("stopped_append").collect())
+        assert got == sorted([(1, "a")] * 2 + [(i // 4, "a" if i < 8 else "") for i in range(40)])
+    spark.sql("DROP TABLE stopped_append")
+
+
 def test_no_chunk_without_rows(spark):
     path = run_dir(spark, "chunks")
     write_csv(spark.range(0, 100, numPartitions=4).where("id >= 50"), path, max_rows=20)

@@ -17,6 +17,7 @@ from spendscope.llm.packing import pack
 from spendscope.llm.quality_rules import apply_quality_rules
 from spendscope.llm.recompression import remove_repeats
 from spendscope.llm.text import with_text
+from spendscope.operators.ranking import number_rows
 from spendscope.session import materialize
 
 
@@ -40,9 +41,18 @@ def different_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages of 50 words that an earlier one has; nothing is left of some."""
-    kept = remove_repeats(docs, 50).where("n_words > n_removed")
-    return with_text(kept, docs.columns)
+    """Documents without passages of 50 words that an earlier one has; nothing is left of some.
+
+    Earlier means a smaller ``doc_id``; a missing id comes last. Rows without an id, or with the same one, are
+    compared as well: where there are any, all rows are numbered in this order first.
+    """
+    unclear = docs.groupBy("doc_id").count().where("count > 1")
+    if unclear.isEmpty():
+        return with_text(remove_repeats(docs, 50).where("n_words > n_removed"), docs.columns)
+    given = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("given")
+    rows = number_rows(docs.select("text", given), [F.col("given.doc_id").asc_nulls_last(), "text"], "doc_id")
+    kept = remove_repeats(rows, 50).where("n_words > n_removed")
+    return with_text(kept.select("text", F.col("rest.given").alias("rest")), docs.columns)
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -41,6 +41,9 @@ SIZE_STEP = 1.05
 #: Pairs whose registers agree less often than the threshold by this are not compared: four standard deviations.
 MARGIN = 0.15
 
+#: Next rarer shingles that a document's shingle knows, so that a pair sharing many of them meets once, not at each.
+RARER = 8
+
 #: Documents handled at once.
 ROWS = 2_000
 
@@ -234,9 +237,10 @@ def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             break
         if turn < TURNS:
             asked, members = _hubs(members, turn)
+            asked = _alike(_apart(asked, known), marks, threshold - MARGIN)
         else:
             asked, members = _strangers(members, contents, threshold), members.limit(0)
-        new = materialize(_linked(_alike(_apart(asked, known), marks, threshold - MARGIN), contents, threshold))
+        new = materialize(_linked(asked, contents, threshold))
         if not new.isEmpty():
             known = _merged(known, new)
         members = materialize(_open(members, known))
@@ -269,24 +273,29 @@ def _strangers(members: DataFrame, contents: DataFrame, threshold: float) -> Dat
     Rank the shingles of a bag from the most frequent to the rarest, in one order for all bags. The rarest that two
     bags share then ranks, in both, at least as high as the number that they share. So only shingles of a rank that
     similar bags need are keys, and a passage that many documents have brings none of them together. As larger
-    partners need more in common, bags meet separately for each class of partner sizes.
+    partners need more in common, bags meet separately for each class of partner sizes. Two bags that share several
+    rare shingles have the rarest of them as a key too, so they needn't meet at one if they share a slightly rarer one.
     """
     least, step = threshold / (1 + threshold), np.log(SIZE_STEP)
     each = _shingles(contents.join(members.select("doc_id", "g").distinct(), "doc_id"))
     shared = each.groupBy("shingle").count().where("count > 1")
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle"))
-    rare = each.join(shared, "shingle").withColumn("rank", rank).where(F.col("rank") >= F.col("size") * threshold - 1e-6)
+    order = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
+    ranked = each.join(shared, "shingle").withColumns(
+        {"rank": F.row_number().over(order), "rarer": F.collect_list("shingle").over(order.rowsBetween(1, RARER))}
+    )
+    rare = ranked.where(F.col("rank") >= F.col("size") * threshold - 1e-6)
     size_class = [F.floor(F.log(F.col("size") * x) / step + slack) for x, slack in ((threshold, -1e-9), (1 / threshold, 1e-9))]
     met = rare.withColumn("own", F.floor(F.log("size") / step)).withColumn("other", F.explode(F.sequence(*size_class)))
     met = met.where(F.col("rank") >= (F.col("size") + F.exp(F.col("other") * step)) * least - 1e-6)
     met = materialize(met.withColumn("small", F.least("own", "other")).withColumn("large", F.greatest("own", "other")))
     key = ["shingle", "small", "large"]
     left, right = (
-        met.where(f"own = {side}").select(*key, *[F.col(c).alias(c + x) for c in ("doc_id", "g", "size", "rank")])
+        met.where(f"own = {side}").select(*key, *[F.col(c).alias(c + x) for c in ("doc_id", "g", "size", "rank", "rarer")])
         for side, x in (("small", "_a"), ("large", "_b"))
     )
     enough = F.least("rank_a", "rank_b") >= (F.col("size_a") + F.col("size_b")) * least - 1e-6
-    return left.join(right, key).where("g_a != g_b").where(enough).select(*_pair("doc_id_a", "doc_id_b")).distinct()
+    once = "g_a != g_b and (small < large or doc_id_a < doc_id_b) and not arrays_overlap(rarer_a, rarer_b)"
+    return left.join(right, key).where(once).where(enough).select(*_pair("doc_id_a", "doc_id_b")).distinct()
 
 
 def _shingles(bags: DataFrame) -> DataFrame:

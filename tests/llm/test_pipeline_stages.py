@@ -30,6 +30,17 @@ def test_shared_passages_stay_in_the_first_document_only(spark):
     assert new_passages(spark, docs.limit(0), "").collect() == []
 
 
+def test_shared_passages_go_whatever_the_ids_are(spark):
+    shared = words("shared", 60)
+    ids = [None, 4, 4, 4, None, 9]
+    rows = [(doc_id, f"{words(i, 30)} {shared}", i) for i, doc_id in enumerate(ids)]
+    kept = new_passages(spark, spark.createDataFrame(rows, "doc_id long, text string, given int"), "").collect()
+    assert sorted((r.given, r.doc_id) for r in kept) == list(enumerate(ids))
+    (holder,) = (r for r in kept if shared in r.text)
+    assert holder.doc_id == 4
+    assert all(r.text.split() == words(r.given, 30).split() for r in kept if r is not holder)
+
+
 def test_benchmark_passages_go_and_the_rest_stays(spark):
     docs, _ = odd_rows(spark)
     folder = run_dir(spark, "benchmark")

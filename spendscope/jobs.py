@@ -306,6 +306,12 @@ def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.star_orphan_rows(_tables(spark, folder, STAR))
 
 
+def newest_cycle_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Key faults of the newest load cycle, its ids compared with all earlier cycles through a key index."""
+    star = _tables(spark, folder, STAR)
+    return quality.newest_cycle_violations(star["fact_transactions"], star["dim_accounts"], star["dim_products"])
+
+
 def validate_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Violation counts per check and table; failing rows go to a quarantine table."""
     out = run_dir(spark, "validate_star_schema")
@@ -503,6 +509,14 @@ def layout_clustered(spark: SparkSession, folder: str) -> DataFrame:
     return written.groupBy("product_code").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def layout_interleaved(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fact so that a filter on product alone or on ZIP alone skips most files; the value ranges of each file."""
+    out = run_dir(spark, "layout_interleaved")
+    cols = ["product_code", "location_zipcode"]
+    layout.write_interleaved(read_table(spark, folder, "fact_transactions"), f"{out}/fact", cols, "id")
+    return layout.file_ranges(spark.read.parquet(f"{out}/fact"), cols)
+
+
 # --- generation ---------------------------------------------------------------------------
 
 

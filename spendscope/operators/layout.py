@@ -15,6 +15,13 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.operators.integrity import with_match
+from spendscope.operators.ranking import prefix_totals
+from spendscope.session import materialize
+
+#: Levels at which the interleaved layout halves each column's rows.
+HALVINGS = 10
+
 
 def _tasks(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
@@ -53,3 +60,34 @@ def write_clustered(df: DataFrame, path: str, cols: list[str], tiebreak: str | N
     narrow range of ``cols`` and min/max statistics skip files on filters."""
     order = cols + ([tiebreak] if tiebreak else [])
     df.repartitionByRange(_tasks(df), *order).sortWithinPartitions(*order).write.parquet(path)
+
+
+def write_interleaved(df: DataFrame, path: str, cols: list[str], tiebreak: str) -> None:
+    """Sort ``df`` along a Z-order curve over ``cols``, so that a filter on any one of them skips files.
+
+    Sorting by one column after the other leaves later ones scattered over all files. Here each column's
+    values are first placed by the share of rows below them, so that every bit of the place halves the rows; the
+    columns' bits then take turns in the sort key. Nulls stand with the smallest values.
+    """
+    placed = df
+    for i, c in enumerate(cols):
+        values = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_rows"))
+        place = F.floor(F.col("_before") * (1 << HALVINGS) / F.col("_total")).cast("long").alias(f"_place{i}")
+        placed = with_match(placed, materialize(prefix_totals(values, [c], F.col("_rows")).select(c, place)), c)
+    bits = [
+        F.shiftleft(F.shiftright(F.coalesce(f"_place{i}", F.lit(0).cast("long")), level).bitwiseAND(F.lit(1)), level * len(cols) + len(cols) - 1 - i)
+        for level in range(HALVINGS)
+        for i in range(len(cols))
+    ]
+    curve = placed.select(*df.columns, sum(bits[1:], bits[0]).alias("_curve"))
+    order = ["_curve", *cols, tiebreak]
+    curve.repartitionByRange(_tasks(df), *order).sortWithinPartitions(*order).drop("_curve").write.parquet(path)
+
+
+def file_ranges(df: DataFrame, cols: list[str]) -> DataFrame:
+    """For every file that ``df`` reads: its rows, and the smallest and largest value of each of ``cols``.
+
+    These are the bounds by which a reader skips files.
+    """
+    bounds = [f(c).alias(f"{c}_{end}") for c in cols for f, end in ((F.min, "from"), (F.max, "to"))]
+    return df.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("row_count"), *bounds)

@@ -16,9 +16,10 @@ from spendscope.operators.integrity import (
     union_all,
 )
 from spendscope.operators.joins import frequent_keys, split_hot_join
+from spendscope.operators.key_index import batch_key_counts, index_keys, index_words
 from spendscope.operators.merge import first_per_key, insert_if_absent
 from spendscope.operators.ranking import number_rows
-from spendscope.session import write_once
+from spendscope.session import materialize, write_once
 from spendscope.schema import (
     FOREIGN_KEYS,
     PRIMARY_KEYS,
@@ -322,3 +323,43 @@ WHERE rn = 1 AND product_code NOT IN (SELECT product_code FROM dim_products WHER
 ACCOUNT_ROW_NUMBER_SQL = """
 SELECT account_id, row_number() OVER (ORDER BY CAST(account_id AS BLOB)) AS account_idx FROM dim_accounts
 """
+
+
+def newest_cycle_violations(fact: DataFrame, accounts: DataFrame, products: DataFrame) -> DataFrame:
+    """Key faults of the newest load cycle: ids that are missing or stored already, accounts and products that don't exist.
+
+    One row per value: ``table_name``, ``key_column``, ``key_value``, ``violation`` (``null``, ``repeated`` or ``unknown``)
+    and ``row_count``, for repeated ids over all cycles. The ids of earlier cycles are asked through an
+    index, so their rows aren't shuffled to compare them.
+    """
+    newest = F.lit(fact.agg(F.max("batch_no")).first()[0])
+    batch, stored = fact.where(F.col("batch_no") == newest), fact.where(~F.col("batch_no").eqNullSafe(newest))
+    words = index_words(fact.count())
+    index = materialize(index_keys(stored, "id", words))
+    name = F.lit("fact_transactions").alias("table_name")
+
+    def report(counts: DataFrame, key: str, violation: F.Column) -> DataFrame:
+        value = F.col(key).cast("string").alias("key_value")
+        return counts.select(name, F.lit(key).alias("key_column"), value, violation.alias("violation"), F.col("row_count").cast("long"))
+
+    ids = batch_key_counts(batch, stored, "id", index, words).where("id is null or row_count > 1")
+    parts = [report(ids, "id", F.when(F.col("id").isNull(), "null").otherwise("repeated"))]
+    for key, parent in (("account_id", accounts), ("product_code", products)):
+        used = key_counts(batch.where(F.col(key).isNotNull()), key)
+        parts.append(report(used.join(parent.select(key), key, "left_anti"), key, F.lit("unknown")))
+    return union_all(parts)
+
+
+NEWEST_CYCLE_VIOLATIONS_SQL = """
+WITH newest AS (SELECT * FROM fact_transactions WHERE batch_no = (SELECT max(batch_no) FROM fact_transactions))
+SELECT 'fact_transactions' AS table_name, 'id' AS key_column, CAST(id AS VARCHAR) AS key_value, 'repeated' AS violation, count(*) AS row_count
+FROM fact_transactions WHERE id IN (SELECT id FROM newest) GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'fact_transactions', 'id', NULL, 'null', count(*) FROM newest WHERE id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'fact_transactions', 'account_id', account_id, 'unknown', count(*) FROM newest n
+WHERE account_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_accounts a WHERE a.account_id = n.account_id) GROUP BY account_id
+UNION ALL
+SELECT 'fact_transactions', 'product_code', CAST(product_code AS VARCHAR), 'unknown', count(*) FROM newest n
+WHERE product_code IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_code = n.product_code) GROUP BY product_code
+"""

@@ -148,3 +148,30 @@ def test_clustered_layout_keeps_rows(spark, data_dir):
     fact = read_table(spark, path, "fact_transactions")
     want = {r.product_code: r["count"] for r in fact.groupBy("product_code").count().collect()}
     assert counts == want
+
+
+def test_interleaved_layout_skips_files_for_either_column(spark, tmp_path):
+    # Made up: 4 products, one of them with half of the rows, and 500 ZIP codes, independent of each other.
+    rows = spark.range(40_000).selectExpr(
+        "id", "element_at(array(101, 101, 101, 102, 103, 104), cast(pmod(hash(id), 6) + 1 as int)) as product", "lpad(pmod(xxhash64(id), 500), 5, '0') as zip"
+    ).union(spark.sql("select -1L, null, null"))
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        layout.write_interleaved(rows, str(tmp_path / "fact"), ["product", "zip"], "id")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    written = spark.read.parquet(str(tmp_path / "fact"))
+    assert written.columns == rows.columns and written.exceptAll(rows).isEmpty() and written.count() == rows.count()
+    files = layout.file_ranges(written, ["product", "zip"]).collect()
+    assert len(files) > 50
+    for product, most in ((101, 0.6), (102, 0.3), (103, 0.3), (104, 0.3)):
+        assert sum(f.product_from <= product <= f.product_to for f in files) <= most * len(files)
+    read = [sum(f.zip_from <= f"{z:05d}" <= f.zip_to for f in files) for z in range(500)]
+    assert sum(read) / len(read) <= 0.2 * len(files)
+
+
+def test_interleaved_layout_keeps_rows(spark, data_dir):
+    path = os.path.join(data_dir, "odd")
+    files = jobs.layout_interleaved(spark, path).collect()
+    assert sum(f.row_count for f in files) == read_table(spark, path, "fact_transactions").count()

@@ -52,6 +52,7 @@ CASES = [
     (jobs.seed_products, quality.SEED_PRODUCTS_SQL),
     (jobs.merge_product_updates, quality.MERGE_PRODUCT_UPDATES_SQL),
     (jobs.account_row_number, quality.ACCOUNT_ROW_NUMBER_SQL),
+    (jobs.newest_cycle_violations, quality.NEWEST_CYCLE_VIOLATIONS_SQL),
 ]
 
 

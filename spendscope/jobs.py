@@ -650,7 +650,7 @@ def rfm_kmeans_profile(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS
 
 def baseline_spend_forecast(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Next-12-month eligible spend of heavy customers without the offer, and its cashback."""
-    return models.baseline_spend_forecast(_portfolio(spark, folder, as_of))
+    return models.baseline_spend_forecast(_spend(spark, folder, as_of))
 
 
 # --- dimension generation -------------------------------------------------------------------

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from spendscope.functions.columns import cents
 from spendscope.plans.cashback import Portfolio, _rate
+from spendscope.plans.rfm import heavy_spenders
+from spendscope.plans.spend import Spend
 from spendscope.schema import DEFAULT_RATE, ELIGIBLE_CATEGORIES, TOTAL
 from spendscope.session import materialize
 
@@ -65,43 +67,45 @@ def cluster_profile(assigned: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def baseline_spend_forecast(portfolio: Portfolio, rate=DEFAULT_RATE) -> DataFrame:
-    """Each heavy customer's eligible spend over the next 12 months without the offer.
+def credibility(customers: int, x: float, y: float, xx: float, yy: float, xy: float) -> float:
+    """How much of the customers' differences in spend over a window is lasting, from 0 to 1.
 
-    The trailing window is cut into 12 periods aligned to ``as_of`` (t = 1 is
-    the oldest); a least-squares line through the 12 period totals (periods
-    without spend count as 0) is extended over t = 13..24, floored at 0 per
-    period. Only aggregates are needed: with n = 12, sum t = 78 and
-    sum t^2 = 650, the slope is (12 * sum(t y) - 78 * sum(y)) / 1716.
+    ``x`` and ``y`` are the sums of what each customer spent in its two halves, the others those of squares and
+    products. What is lasting shows in both halves and what is chance in one. A whole window holds chance half as
+    large against the lasting part as one half does (the Spearman-Brown formula).
     """
-    spend = portfolio.spend
-    as_of = F.lit(spend.as_of).cast("date")
-    period = (F.lit(12) - F.floor(F.months_between(as_of, F.col("trnx_date")))).cast("int")
-    rows = spend.rows().where(F.col("category").isin(*ELIGIBLE_CATEGORIES)).withColumn("period", period)
-    per_period = spend.by_account("period", rows=rows).groupBy("customer_id", "period").agg(
-        F.sum("spend").alias("_y")
-    )
-    heavy = portfolio.heavy.where("heavy").select("customer_id")
-    fit = (
-        per_period.join(heavy, "customer_id", "left_semi")
-        .groupBy("customer_id")
-        .agg(
-            F.sum("_y").alias("_sy"),
-            F.sum(F.col("_y") * F.col("period")).alias("_sty"),
-        )
-        .withColumn("_b", (F.lit(12) * F.col("_sty").cast("double") - F.lit(78) * F.col("_sy").cast("double")) / F.lit(1716.0))
-        .withColumn("_a", (F.col("_sy").cast("double") - F.col("_b") * F.lit(78)) / F.lit(12.0))
-    )
-    future = F.aggregate(
-        F.sequence(F.lit(13), F.lit(24)),
-        F.lit(0.0),
-        lambda acc, t: acc + F.greatest(F.lit(0.0), F.col("_a") + F.col("_b") * t),
+    if not customers:
+        return 0.0
+    both = xy / customers - x * y / customers**2
+    each = (xx + yy) / customers / 2 - (x**2 + y**2) / customers**2 / 2
+    half = min(1.0, max(0.0, both / each)) if each > 0 else 0.0
+    return 2 * half / (1 + half)
+
+
+def baseline_spend_forecast(spend: Spend, rate=DEFAULT_RATE, tiles: int = 5) -> DataFrame:
+    """Each heavy customer's eligible spend over the next window, as long as the trailing one, without the offer.
+
+    Purchases come in bursts, and heavy customers were picked for a high past spend, so part of it was chance that
+    won't repeat. The forecast lies between the customer's own spend and the average of all customers with an
+    account, at the share that proved lasting: ``own_weight``, measured on the two halves of the window. ``spend``
+    needs an even number of months. Without spend there are no rows.
+    """
+    newer = F.col("trnx_date") > F.add_months(F.lit(spend.as_of).cast("date"), -(spend.months // 2))
+    rows = spend.rows().where(F.col("category").isin(*ELIGIBLE_CATEGORIES)).withColumn("newer", newer)
+    half = lambda when: F.sum(F.when(when, F.col("spend")).otherwise(0)).cast(TOTAL)
+    halves = materialize(
+        spend.by_account("newer", rows=rows).groupBy("customer_id").agg(half(~F.col("newer")).alias("x"), half(F.col("newer")).alias("y"))
     )
-    forecast = F.round(future, 2).cast(TOTAL)
-    return fit.select(
+    customers = spend.owners().select("customer_id").distinct().count()
+    # Decimals have the same sum in any order.
+    sums = [float(v or 0) for v in halves.selectExpr("sum(x)", "sum(y)", "sum(x * x)", "sum(y * y)", "sum(x * y)").first()]
+    weight, mean = credibility(customers, *sums), (sums[0] + sums[1]) / max(1, customers)
+    heavy = heavy_spenders(halves.select("customer_id", (F.col("x") + F.col("y")).alias("spend")), tiles).where("heavy")
+    forecast = F.round(mean + weight * (F.col("eligible_spend").cast("double") - mean), 2).cast(TOTAL)
+    return heavy.select(
         "customer_id",
-        F.col("_sy").cast(TOTAL).alias("trailing_eligible_spend"),
-        F.round(F.col("_b"), 6).alias("monthly_trend"),
+        F.col("eligible_spend").alias("trailing_eligible_spend"),
+        F.lit(round(weight, 6)).alias("own_weight"),
         forecast.alias("forecast_spend"),
         cents(_rate(rate) * forecast).alias("forecast_cannibalized"),
     )

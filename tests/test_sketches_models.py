@@ -93,40 +93,55 @@ def test_kmeans_is_a_fixed_point(spark, data_dir):
             assert np.allclose(x[assigned == j].mean(axis=0), c[j], atol=1e-2)
 
 
-def test_forecast_matches_least_squares(spark, data_dir):
+def test_forecast_weighs_own_spend_by_what_lasts(spark, data_dir):
     path = os.path.join(data_dir, "sf0.01")
     star = Star.read(spark, path)
-    portfolio = Portfolio(Spend(star.fact, star.accounts, star.customers))
-    out = {r.customer_id: r for r in models.baseline_spend_forecast(portfolio).collect()}
-    heavy = {r.customer_id for r in portfolio.heavy.where("heavy").collect()}
-    assert set(out) == heavy
+    spend = Spend(star.fact, star.accounts, star.customers)
+    out = {r.customer_id: r for r in models.baseline_spend_forecast(spend).collect()}
+    assert set(out) == {r.customer_id for r in Portfolio(spend).heavy.where("heavy").collect()}
     _, rows = duck(
         path,
         "WITH "
         + SPEND_ROWS_SQL.format(as_of=DEFAULT_AS_OF)
         + f"""
-        SELECT customer_id, trnx_date, trnx_amt FROM spend WHERE category IN ('shopping', 'travel')""",
+        SELECT customer_id,
+          coalesce(sum(trnx_amt) FILTER (WHERE trnx_date <= DATE '{DEFAULT_AS_OF}' - INTERVAL 6 MONTH), 0),
+          coalesce(sum(trnx_amt) FILTER (WHERE trnx_date > DATE '{DEFAULT_AS_OF}' - INTERVAL 6 MONTH), 0)
+        FROM (SELECT DISTINCT customer_id FROM dim_accounts JOIN dim_customers USING (customer_id))
+        LEFT JOIN (SELECT * FROM spend WHERE category IN ('shopping', 'travel')) USING (customer_id)
+        GROUP BY customer_id""",
     )
-    series = {}
-    for cid, d, amt in rows:
-        if cid not in heavy:
-            continue
-        series.setdefault(cid, []).append((d, float(amt)))
-    months_between = {
-        (r.d): r.m
-        for r in spark.createDataFrame([(d,) for s in series.values() for d, _ in s], "d date")
-        .distinct()
-        .select("d", F.floor(F.months_between(F.lit(DEFAULT_AS_OF).cast("date"), "d")).alias("m"))
-        .collect()
-    }
-    for cid, pts in series.items():
-        y = np.zeros(12)
-        for d, amt in pts:
-            y[12 - months_between[d] - 1] += amt
-        b, a = np.polyfit(np.arange(1, 13), y, 1)
-        want = sum(max(0.0, a + b * t) for t in range(13, 25))
-        assert abs(float(out[cid].forecast_spend) - want) < 0.02
-        assert abs(out[cid].monthly_trend - b) < 1e-5
+    x, y = np.array([r[1:] for r in rows], float).T
+    half = max(0, np.cov(x, y, bias=True)[0, 1] / (x.var() + y.var()) * 2)
+    weight, past = 2 * half / (1 + half), dict(zip([r[0] for r in rows], x + y, strict=True))
+    for customer, r in out.items():
+        assert float(r.trailing_eligible_spend) == pytest.approx(past[customer])
+        assert float(r.forecast_spend) == pytest.approx((x + y).mean() + weight * (past[customer] - (x + y).mean()), abs=0.02)
+
+
+def test_forecast_comes_close_to_the_year_after(spark):
+    """Two years of purchases in bursts, made up for the test; how often a customer has one lasts, when is chance."""
+    rng, rows = np.random.default_rng(4), []
+    begin, customers = np.datetime64("2024-01-25"), 1500
+    following = np.zeros(customers)
+    for customer, bursts in enumerate(rng.poisson(rng.gamma(1.5, 3, customers))):
+        for day in rng.integers(0, 731, bursts):
+            for d in begin + day + rng.integers(0, 20, 5):
+                amount = int(rng.integers(20, 200))
+                if np.datetime64("2025-01-24") < d <= np.datetime64("2026-01-24"):
+                    following[customer] += amount
+                rows.append((len(rows), f"a{customer}", d.item(), amount, "9135", "APPROVED"))
+    fact = spark.createDataFrame(rows, "id long, account_id string, trnx_date date, trnx_amt int, merchant_code string, status string")
+    fact = fact.withColumn("trnx_amt", F.col("trnx_amt").cast("decimal(10,2)"))
+    accounts = spark.range(customers).selectExpr("concat('a', id) as account_id", "cast(id as string) as customer_id")
+    out = models.baseline_spend_forecast(Spend(fact, accounts, accounts, as_of="2025-01-24")).collect()
+    truth = np.array([following[int(r.customer_id)] for r in out])
+    forecast, past = (np.array([float(r[c]) for r in out]) for c in ("forecast_spend", "trailing_eligible_spend"))
+    spenders = fact.where("trnx_date > '2024-01-24' and trnx_date <= '2025-01-24'").select("account_id").distinct().count()
+    assert len(out) == pytest.approx(spenders / 5, rel=0.02)
+    assert abs(forecast.sum() / truth.sum() - 1) < 0.1 < past.sum() / truth.sum() - 1
+    assert ((forecast - truth) ** 2).mean() < 0.8 * ((past - truth) ** 2).mean()
+    assert models.baseline_spend_forecast(Spend(fact.limit(0), accounts, accounts)).collect() == []
 
 
 def test_cluster_profile_matches_brute_force(spark):

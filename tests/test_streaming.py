@@ -55,3 +55,16 @@ def test_csv_load_stream(spark, data_dir, tmp_path):
     assert appended == sum(r.appended for r in jobs.bulk_load_csv_chunks(spark, path).collect())
     new_ids = loaded.join(given.select("id").distinct(), "id", "left_anti")
     assert new_ids.select("id").distinct().count() == appended
+
+
+def test_a_received_file_may_be_spread_over_several_batches(spark, sf001, tmp_path):
+    whole = min(jobs.bulk_load_csv_chunks(spark, sf001).collect())
+    lines = read_table(spark, sf001, "fact_csv_lines").where(F.col("file_name") == whole.file_name)
+    source, target, reports = str(tmp_path / "src"), str(tmp_path / "fact"), str(tmp_path / "reports")
+    csv_load.stage_base(read_table(spark, sf001, "fact_transactions"), target)
+    lines.repartitionByRange(3, "file_name", "line_no").write.parquet(f"{source}/arrival=0")
+    query = csv_load.start_csv_load(spark, source, target, reports, str(tmp_path / "q"), str(tmp_path / "ck"), files_per_batch=1)
+    query.processAllAvailable()
+    query.stop()
+    assert len(os.listdir(reports)) == 3
+    assert csv_load.load_summary(spark, reports).collect() == [whole]

@@ -68,3 +68,14 @@ def test_a_received_file_may_be_spread_over_several_batches(spark, sf001, tmp_pa
     query.stop()
     assert len(os.listdir(reports)) == 3
     assert csv_load.load_summary(spark, reports).collect() == [whole]
+
+
+def test_files_that_arrived_together_are_one_batch(spark, sf0001, tmp_path):
+    fact = read_table(spark, sf0001, "fact_transactions")
+    source, output = str(tmp_path / "src"), str(tmp_path / "out")
+    fact.repartition(4).write.parquet(f"{source}/arrival=0")
+    query = daily_spend.start_daily_category_spend(spark, source, output, str(tmp_path / "ck"))
+    query.processAllAvailable()
+    query.stop()
+    assert len(os.listdir(output)) == 1
+    assert_same(daily_spend.latest_result(spark, output), sf0001, daily_spend.DAILY_CATEGORY_SPEND_SQL)

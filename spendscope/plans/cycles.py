@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from spendscope.operators.integrity import orphan_values, with_match
 from spendscope.operators.logged_table import LoggedTable
-from spendscope.plans.spend import Spend
+from spendscope.plans.spend import Spend, owned_accounts
 from spendscope.schema import DEFAULT_AS_OF, ELIGIBLE_CATEGORIES, FACT, TOTAL
 from spendscope.session import materialize
 
@@ -109,13 +109,17 @@ def refresh_baseline(
     """
     table = LoggedTable(spark, name, folder, PART, EDITION, {})
     table.create()
+    # The owners are found once. They are joined by a shuffle, so that no copy of them passes through the driver for each cycle.
+    owners = materialize(owned_accounts(accounts, customers.hint("merge"))).hint("merge")
     for cycle in new_cycles(fact, table):
         load_no = table.next_load()
         rows = fact.where(F.col("batch_no") == cycle)
         spend = Spend(rows, accounts, customers, windowed=False)
         eligible = spend.rows().where(F.col("category").isin(*ELIGIBLE_CATEGORIES))
         path = f"{table.new_folder()}/rows"
-        daily = spend.by_account("category", "trnx_date", rows=eligible).groupBy("customer_id", "category", "trnx_date")
+        sums = F.count(F.lit(1)).alias("transactions"), F.sum("trnx_amt").alias("spend")
+        by_account = eligible.groupBy("account_id", "category", "trnx_date").agg(*sums)
+        daily = by_account.join(owners, "account_id").groupBy("customer_id", "category", "trnx_date")
         daily.agg(F.sum("transactions").alias("transactions"), F.sum("spend").cast(TOTAL).alias("spend")).write.parquet(path)
         newest = rows.agg(F.max("trnx_date")).first()[0]
         newest = newest and min(newest, dt.date.fromisoformat(latest))

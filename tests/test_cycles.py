@@ -11,8 +11,8 @@ import pytest
 from spendscope import jobs
 from spendscope.operators import integrity
 from spendscope.operators.logged_table import LoggedTable
-from spendscope.plans import cashback, cycles
-from spendscope.plans.spend import Spend
+from spendscope.plans import cashback, cycles, spend
+from spendscope.plans.spend import Spend, owned_accounts
 from spendscope.session import run_dir
 from spendscope.sources.tables import Star
 
@@ -93,3 +93,16 @@ def test_a_cycle_without_dates_has_an_edition(spark, data_dir):
     name, folder = f"undated_{uuid.uuid4().hex[:8]}", run_dir(spark, "undated")
     got = cycles.refresh_baseline(spark, name, folder, undated, star.accounts, star.customers)
     assert sorted(map(tuple, got.collect())) == [(1, c, None, 0, 0, 0) for c in ("shopping", "travel")]
+
+
+def test_owners_are_found_once_for_all_cycles(spark, sf0001, monkeypatch):
+    calls = []
+
+    def counted(*tables):
+        calls.append(tables)
+        return owned_accounts(*tables)
+
+    for module in (cycles, spend):
+        monkeypatch.setattr(module, "owned_accounts", counted, raising=False)
+    assert jobs.refresh_baseline_spend(spark, sf0001).count() > 2
+    assert len(calls) == 1

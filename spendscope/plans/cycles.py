@@ -34,20 +34,34 @@ def new_cycles(fact: DataFrame, table: LoggedTable) -> list[int]:
     return sorted(r.batch_no for r in cycles.collect())
 
 
-def _judged(rows: DataFrame, lost: dict[str, DataFrame], published: DataFrame) -> DataFrame:
-    """The rows of a cycle with ``reason``: ``orphan``, ``resent`` or null. ``lost`` has the unknown values of each foreign key."""
+def _with_orphans(rows: DataFrame, lost: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` with ``orphan``. ``lost`` has the unknown values of each foreign key."""
     for key, values in lost.items():
         rows = with_match(rows, values, key)
-    rows = materialize(rows.withColumn("orphan", F.coalesce(*[f"lost_{key}" for key in lost]).isNotNull()))
-    sent = rows.where("not orphan and trnx_id is not null").groupBy("trnx_id")
-    sent = materialize(sent.agg(F.min("id").alias("first"), F.count("*").alias("n"), F.lit(True).alias("found")))
-    # The new ids go to the published rows, which are read in this one column and stay in place.
-    before = with_match(published.select("trnx_id"), sent.select("trnx_id", "found"), "trnx_id").where("found").distinct()
-    repeated = sent.drop("found").join(before, "trnx_id", "left").where("n > 1 or found")
-    repeated = materialize(repeated.select("trnx_id", F.when(F.col("found"), F.lit(None)).otherwise(F.col("first")).alias("first"), F.lit(True).alias("again")))
-    resent = F.col("again") & (F.col("first").isNull() | (F.col("id") > F.col("first")))
-    reason = F.when(F.col("orphan"), "orphan").when(resent, "resent")
-    return with_match(rows, repeated, "trnx_id").select(*FACT.fieldNames(), reason.alias("reason"))
+    return rows.withColumn("orphan", F.coalesce(*[f"lost_{key}" for key in lost]).isNotNull()).drop(*[f"lost_{key}" for key in lost])
+
+
+def _shared_ids(waiting: DataFrame, lost: dict[str, DataFrame], published: DataFrame) -> DataFrame:
+    """The waiting rows that are no orphans and share their ``trnx_id`` with other rows: (trnx_id, batch_no, id, found).
+
+    ``found`` says that a published row has it. Only these rows can be resent or make others so, and they are
+    found for all cycles at once; no cycle needs to look through the published rows again.
+    """
+    sent = waiting.select("trnx_id", F.lit(False).alias("found")).unionByName(published.select("trnx_id", F.lit(True).alias("found")))
+    counts = sent.where("trnx_id is not null").groupBy("trnx_id").agg(F.count(F.lit(1)).alias("n"), F.max("found").alias("found"))
+    shared = materialize(counts.where("n > 1").select("trnx_id", "found"))
+    keys = waiting.select("trnx_id", "batch_no", "id", "account_id", "product_code").where("trnx_id is not null")
+    rows = with_match(keys, shared, "trnx_id").where("found is not null")
+    return materialize(_with_orphans(rows, lost).where("not orphan").select("trnx_id", "batch_no", "id", "found").distinct())
+
+
+def _resent(shared: DataFrame, cycle: int, accepted: list[int]) -> DataFrame:
+    """The ids of the resent rows of ``cycle``, given the cycles ``accepted`` before it."""
+    place = F.struct("batch_no", "id")
+    own = shared.where(F.col("batch_no") == cycle)
+    first = shared.where(F.col("batch_no").isin([*accepted, cycle])).groupBy("trnx_id").agg(F.min(place).alias("first"))
+    again = own.join(first, "trnx_id").where(F.col("found") | (place != F.col("first")))
+    return materialize(again.select("id", F.lit(True).alias("resent")))
 
 
 def publish_cycles(
@@ -67,9 +81,13 @@ def publish_cycles(
     for key, parent in (("account_id", accounts), ("product_code", products)):
         values = orphan_values(waiting, key, parent, key)
         lost[key] = materialize(values.select(F.col("_fk").alias(key), F.lit(True).alias(f"lost_{key}")))
+    table.catch_up()
+    shared, taken = _shared_ids(waiting, lost, table.rows()), []
     for cycle in new:
         load_no, attempt = table.next_load(), table.new_folder()
-        judged = _judged(fact.where(F.col("batch_no") == cycle).dropDuplicates(["id"]), lost, table.rows())
+        rows = _with_orphans(fact.where(F.col("batch_no") == cycle).dropDuplicates(["id"]), lost)
+        reason = F.when(F.col("orphan"), "orphan").when(F.col("resent"), "resent")
+        judged = with_match(rows, _resent(shared, cycle, taken), "id").select(*FACT.fieldNames(), reason.alias("reason"))
         judged.withColumn("held", F.col("reason").isNotNull()).write.partitionBy("held").parquet(attempt)
         counts = [F.count_if(F.col("reason") == r) for r in ("orphan", "resent")]
         n, orphans, resent = spark.read.schema(HELD_BACK).parquet(attempt).agg(F.count("*"), *counts).first()
@@ -78,6 +96,7 @@ def publish_cycles(
         paths = {"held_back": f"{attempt}/held=true"} if good < n else {}
         if accepted and good:
             paths[""] = f"{attempt}/held=false"
+            taken.append(cycle)
         entry = (cycle, n, orphans, resent, accepted, good if accepted else 0)
         table.commit(load_no, paths, spark.createDataFrame([entry], CHECKED))
     return table.log().drop("load_no")

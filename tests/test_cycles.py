@@ -95,6 +95,13 @@ def test_a_cycle_without_dates_has_an_edition(spark, data_dir):
     assert sorted(map(tuple, got.collect())) == [(1, c, None, 0, 0, 0) for c in ("shopping", "travel")]
 
 
+def test_only_ids_sent_more_than_once_are_looked_for(spark, sf001, monkeypatch):
+    """A cycle has more rows than can be sent around here; those that share their id with others are few."""
+    monkeypatch.setattr(integrity, "BROADCAST_KEYS", 300)
+    monkeypatch.setattr(integrity, "split_hot_join", lambda *_: pytest.fail("all rows were shuffled"))
+    assert sorted(map(tuple, jobs.publish_load_cycles(spark, sf001).collect())) == expected(sf001)
+
+
 def test_owners_are_found_once_for_all_cycles(spark, sf0001, monkeypatch):
     calls = []
 

@@ -11,9 +11,9 @@ load begins with. Of two loads that begin at once, the later one to finish fails
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,7 @@ class LoggedTable:
     schema: T.StructType
     entry: T.StructType
     beside: dict[str, T.StructType]
+    _read: dict[int, list[Row]] = field(default_factory=dict, init=False, compare=False, repr=False)
 
     def _names(self) -> dict[str, str]:
         return {"": self.name} | {ending: f"{self.name}_{ending}" for ending in self.beside}
@@ -61,6 +62,18 @@ class LoggedTable:
         """The entries of all loads, with their ``load_no``."""
         return self.spark.table(f"{self.name}_loads").drop("paths")
 
+    def known_log(self) -> DataFrame:
+        """The same, from memory. An entry never changes, so each is read once, however many loads follow."""
+        schema = T.StructType([*self.entry.fields, PATHS, T.StructField("load_no", T.IntegerType())])
+        return self.spark.createDataFrame([r for load_no in self.loads() for r in self._entries(load_no)], schema).drop("paths")
+
+    def _entries(self, load_no: int) -> list[Row]:
+        if load_no not in self._read:
+            new = [n for n in self.loads() if n not in self._read]
+            found = self.spark.table(f"{self.name}_loads").where(F.col("load_no").isin(new)).collect()
+            self._read.update({n: [r for r in found if r.load_no == n] for n in new})
+        return self._read[load_no]
+
     def rows(self, ending: str = "", loads: list[int] | None = None) -> DataFrame:
         """The rows of all loads, or of some, without reading the others."""
         rows = self.spark.table(self._names()[ending])
@@ -69,12 +82,8 @@ class LoggedTable:
     def catch_up(self) -> None:
         """Show the rows of every load in the log."""
         missing = {ending: set(self.loads()) - set(self.loads(name)) for ending, name in self._names().items()}
-        some = set().union(*missing.values())
-        if not some:
-            return
-        log = self.spark.table(f"{self.name}_loads").where(F.col("load_no").isin(some))
-        for load_no, paths in {r.load_no: r.paths for r in log.select("load_no", "paths").collect()}.items():
-            for ending, path in paths.items():
+        for load_no in sorted(set().union(*missing.values())):
+            for ending, path in self._entries(load_no)[0].paths.items():
                 if load_no in missing[ending]:
                     self._add(self._names()[ending], load_no, path, "IF NOT EXISTS")
 

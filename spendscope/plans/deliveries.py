@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendscope.operators.logged_table import LoggedTable
-from spendscope.plans.load import ASSIGNED_IDS, LINE_KEYS, load_report, with_outcomes
+from spendscope.plans.load import ASSIGNED_IDS, LineIds, load_report, with_outcomes
 from spendscope.schema import FACT
-from spendscope.session import is_folder, materialize, write_once
+from spendscope.session import is_folder, materialize, path_exists, write_once
 from spendscope.sources.csv_lines import parse_lines
 
 REJECTED = T.StructType(
@@ -26,6 +26,9 @@ REJECTED = T.StructType(
     ]
 )
 
+#: A load's lines as they are written, in one folder per outcome. The tables read their own columns there.
+PLANNED = T.StructType([*REJECTED.fields, *FACT.fields, T.StructField("outcome", T.StringType())])
+
 #: One entry per file. The rows that a table starts from have an entry without a file.
 ENTRY = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("batch_no", T.IntegerType())]
@@ -64,31 +67,31 @@ def fact_table(spark: SparkSession, name: str, folder: str, stored: str) -> Logg
     return table
 
 
-def load_files(table: LoggedTable, lines: DataFrame) -> None:
+def load_files(table: LoggedTable, lines: DataFrame, parsed: DataFrame | None = None) -> None:
     """Append the new rows of all files in ``lines`` that the table's log doesn't have.
 
     Lines are judged as in ``plans.load``. The rows of one call share a load cycle, the one after the largest so far.
     Lines without an id get ids above ``ASSIGNED_IDS``, which no received line may use. Without new files nothing changes.
-    A call that stopped anywhere can simply be repeated.
+    A call that stopped anywhere can simply be repeated. ``parsed`` may hold the same lines parsed and written, once for many calls.
     """
-    load_no = table.next_load()
-    log = table.log()
-    names = lines.select("file_name").distinct().join(log.select("file_name"), "file_name", "left_anti")
-    new = [r.file_name for r in names.collect()]
+    load_no, spark = table.next_load(), table.spark
+    log = table.known_log()
+    batch, rows, assigned, loaded = log.agg(
+        F.max("batch_no"), F.max("target_rows"), F.max("last_assigned"), F.collect_set("file_name")
+    ).first()
+    new = [r.file_name for r in lines.select("file_name").distinct().collect() if r.file_name not in loaded]
     if not new:
         return
-    batch, rows, assigned = log.agg(F.max("batch_no"), F.max("target_rows"), F.max("last_assigned")).first()
-    received = lines.where(F.col("file_name").isin(new))
-    parsed = materialize(parse_lines(received))
-    low, high = parsed.where("valid").agg(F.min("id"), F.max("id")).first()
-    stored = table.rows(loads=_loads_with(log, low, high)).select("id").where(F.col("id").between(low, high))
-    plan = materialize(with_outcomes(parsed, stored, assigned or ASSIGNED_IDS, (batch or 0) + 1))
+    received = F.col("file_name").isin(new)
+    parsed = materialize(parse_lines(lines.where(received))) if parsed is None else parsed.where(received)
+    ids = LineIds.of(parsed)
+    stored = ids.among(table.rows(loads=_loads_with(log, ids.low, ids.high)))
+    plan = with_outcomes(parsed, stored, assigned or ASSIGNED_IDS, (batch or 0) + 1, ids.few)
 
     attempt = table.new_folder()
-    appended = plan.where("outcome = 'append'").select(*[F.col(f.name).cast(f.dataType) for f in FACT.fields])
-    appended.write.parquet(f"{attempt}/rows")
-    plan.where("outcome = 'rejected'").select(*LINE_KEYS, "reason").write.parquet(f"{attempt}/rejected")
-    written = _id_ranges(table.spark.read.schema(FACT).parquet(f"{attempt}/rows")).first()
+    plan.select(*[F.col(f.name).cast(f.dataType) for f in PLANNED.fields]).write.partitionBy("outcome").parquet(attempt)
+    plan = spark.read.schema(PLANNED).parquet(attempt)
+    written = _id_ranges(plan.where("outcome = 'append'")).first()
     facts = {
         "batch_no": (batch or 0) + 1,
         "target_rows": rows + written.target_rows,
@@ -96,8 +99,10 @@ def load_files(table: LoggedTable, lines: DataFrame) -> None:
         "last_id": written.last_id,
         "last_assigned": written.last_assigned or assigned,
     }
-    entries = load_report(received, plan).withColumns({c: F.lit(v) for c, v in facts.items()})
-    table.commit(load_no, {"": f"{attempt}/rows", "rejected": f"{attempt}/rejected"}, entries)
+    entries = load_report(spark.createDataFrame([(n,) for n in new], "file_name string"), plan)
+    folders = {"": f"{attempt}/outcome=append", "rejected": f"{attempt}/outcome=rejected"}
+    held = {ending: path for ending, path in folders.items() if path_exists(spark, path)}
+    table.commit(load_no, held, entries.withColumns({c: F.lit(v) for c, v in facts.items()}))
 
 
 def _loads_with(log: DataFrame, low: int | None, high: int | None) -> list[int]:

@@ -121,3 +121,23 @@ def test_assigned_ids_are_consecutive_and_new(spark, data_dir):
     assert ids == list(range(ids[0], ids[0] + len(ids)))
     given = {r["id"] for r in pq.read_table(f"{path}/fact_transactions.parquet", columns=["id"]).to_pylist()}
     assert not given.intersection(ids)
+
+
+def test_lines_are_parsed_once_to_assign_ids(spark, sf001):
+    plan = jobs.assign_surrogate_ids(spark, sf001)._jdf.queryExecution().toString()
+    assert "regexp_extract_all" not in plan
+
+
+def test_few_lines_are_judged_like_many(spark, sf001):
+    """Ids of few lines travel to the stored rows, which are not shuffled."""
+    from spendscope.plans import load
+    from spendscope.session import materialize
+    from spendscope.sources.csv_lines import parse_lines
+    from spendscope.sources.tables import read_table
+
+    parsed = materialize(parse_lines(read_table(spark, sf001, "fact_csv_lines")))
+    stored = read_table(spark, sf001, "fact_transactions").select("id")
+    few, many = (load.with_outcomes(parsed, stored, load.ASSIGNED_IDS, 9, few) for few in (True, False))
+    assert sorted(map(str, few.collect())) == sorted(map(str, many.collect()))
+    assert {r.outcome for r in few.select("outcome").distinct().collect()} == {"append", "repeat", "rejected"}
+    assert "BroadcastHashJoin [id" in few._jdf.queryExecution().sparkPlan().toString()
